@@ -443,4 +443,66 @@ def approx_change_rate(spark, folder, target_keys: int = 200_000):
     from docsync.operators.estimates import change_rate
 
     core, derived = _stored(spark, folder)
-    return change_rate(_keyed(spark, folder, distinct=False), core, derived, SPEC, target_keys)
+    return change_rate(_members(spark, folder), core, derived, SPEC, target_keys)
+
+
+# --- snapshot files -------------------------------------------------------------
+
+
+def _snapshot_path(spark, folder, name) -> str:
+    path = f"{new_work_dir(spark, name)}/snapshot"
+    PD.build_snapshot(_keyed(spark, folder), path, SPEC)
+    return path
+
+
+def build_snapshot(spark, folder):
+    return io.read_snapshot(spark, _snapshot_path(spark, folder, "build_snapshot"), SPEC)
+
+
+def snapshot_write(spark, folder):
+    return io.read_snapshot(spark, _snapshot_path(spark, folder, "snapshot_write"), SPEC).select("bucket", K_, "study_record")
+
+
+def snapshot_scan(spark, folder):
+    return io.read_snapshot(spark, _snapshot_path(spark, folder, "snapshot_scan"), SPEC).select(K_, "study_record")
+
+
+# --- merge patch ----------------------------------------------------------------
+
+# The patch that ``json_merge_patch`` applies to every stored core record.
+CORE_PATCH = {"protocolSection": {"descriptionModule": None, "statusModule": {"whyStopped": None, "reviewed": True}}, "hasResults": None}
+
+
+def json_merge_patch(spark, folder, patch: dict | None = None):
+    core = table(spark, folder, "core_records")
+    v = J.parse(F.col(SPEC.core_col))
+    return core.select(K_, J.text(J.merge_patch(v, CORE_PATCH if patch is None else patch)).alias("patched"))
+
+
+# --- landing files --------------------------------------------------------------
+
+
+def json_document_scan(spark, folder):
+    from docsync.sources import landing as L
+
+    return L.scan_documents(table(spark, folder, "landing_files"))
+
+
+def ingest_landing_files(spark, folder):
+    from docsync.sources import landing as L
+
+    work = new_work_dir(spark, "ingest_landing_files")
+    docs, bad = L.ingest(table(spark, folder, "landing_files"), SPEC)
+    docs.write.parquet(f"{work}/documents")
+    bad.write.parquet(f"{work}/quarantine")
+    return spark.read.parquet(f"{work}/documents").select("source_file", "arrived_at", "ordinal", K_, "study_record")
+
+
+def quarantine_landing_files(spark, folder):
+    from docsync.sources import landing as L
+
+    work = new_work_dir(spark, "quarantine_landing_files")
+    docs, bad = L.ingest(table(spark, folder, "landing_files"), SPEC)
+    docs.write.parquet(f"{work}/documents")
+    bad.write.parquet(f"{work}/quarantine")
+    return spark.read.parquet(f"{work}/quarantine")

@@ -29,9 +29,9 @@ def change_counts(upserts: DataFrame, deletions: DataFrame, spec: SnapshotSpec =
         F.inline(
             F.array(
                 F.struct(F.lit("CORE UPSERTS").alias("type"), F.col("core").cast("bigint").alias("count")),
-                F.struct(F.lit("DERIVED UPSERTS"), F.col("derived").cast("bigint")),
-                F.struct(F.lit("DELETIONS"), F.col("deletions").cast("bigint")),
-                F.struct(F.lit("TOTAL UPSERTS"), F.col("total").cast("bigint")),
+                F.struct(F.lit("DERIVED UPSERTS").alias("type"), F.col("derived").cast("bigint").alias("count")),
+                F.struct(F.lit("DELETIONS").alias("type"), F.col("deletions").cast("bigint").alias("count")),
+                F.struct(F.lit("TOTAL UPSERTS").alias("type"), F.col("total").cast("bigint").alias("count")),
             )
         )
     )
@@ -74,7 +74,7 @@ def apply_plan(upserts: DataFrame, deletions: DataFrame, spec: SnapshotSpec = DE
         F.inline(
             F.array(
                 F.struct(F.lit("core_records").alias("table_name"), F.col("core").cast("bigint").alias("upserts"), F.col("deletions").cast("bigint").alias("deletions")),
-                F.struct(F.lit("derived_records"), F.col("derived").cast("bigint"), F.col("deletions").cast("bigint")),
+                F.struct(F.lit("derived_records").alias("table_name"), F.col("derived").cast("bigint").alias("upserts"), F.col("deletions").cast("bigint").alias("deletions")),
             )
         )
     )

@@ -159,3 +159,12 @@ def sync_until_stable(
         if ups == 0 and dels == 0:
             return out
     raise K.DataGateError(f"sync did not settle after {max_rounds} rounds")
+
+
+def replay_exports(
+    spark: SparkSession, exports: list[DataFrame], state: TableState, out_dir: str, run_log_path: str, spec: SnapshotSpec = DEFAULT_SPEC
+) -> TableState:
+    """Backfill: sync each full export in order, each on the tables the last one left."""
+    for keyed in exports:
+        state = sync_snapshot(spark, keyed, state, out_dir, run_log_path, spec).applied.state
+    return state
