@@ -257,7 +257,8 @@ def ends_cleanly(raw: Column) -> Column:
     """
     wrapped_one = F.concat(F.lit("["), raw, F.lit("]"))
     wrapped_two = F.concat(F.lit("["), raw, F.lit(",0]"))
-    return (F.json_array_length(wrapped_one) == 1) & (F.json_array_length(wrapped_two) == 2)
+    ok = (F.json_array_length(wrapped_one) == 1) & (F.json_array_length(wrapped_two) == 2)
+    return F.coalesce(ok, F.lit(False))
 
 
 def is_single_object(raw: Column, parsed: Column | None = None) -> Column:
@@ -266,4 +267,5 @@ def is_single_object(raw: Column, parsed: Column | None = None) -> Column:
     ``parsed`` is ``raw`` already parsed to a variant, when the caller has it.
     """
     v = F.try_parse_json(raw) if parsed is None else parsed
-    return v.isNotNull() & (F.schema_of_variant(v).startswith("OBJECT")) & ends_cleanly(raw)
+    ok = v.isNotNull() & (F.schema_of_variant(v).startswith("OBJECT")) & ends_cleanly(raw)
+    return F.coalesce(ok, F.lit(False))
