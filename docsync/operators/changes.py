@@ -122,6 +122,17 @@ def key_profile(source: DataFrame | None, core: DataFrame, derived: DataFrame, s
     )
 
 
+def problem_expr(spec: SnapshotSpec = DEFAULT_SPEC) -> Column:
+    """Over a key profile row: the problem its key has, or NULL."""
+    k = F.col(spec.key_col)
+    return (
+        F.when(k.isNull() & (F.col("n_source") > 0), F.lit("MISSING"))
+        .when(F.col("doc_min") != F.col("doc_max"), F.lit("REPEATED"))
+        .when(k.isNull(), F.lit("STORED_NULL"))
+        .when((F.col("n_core") > 1) | (F.col("n_derived") > 1), F.lit("STORED_REPEATED"))
+    )
+
+
 def key_problems(profile: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC) -> DataFrame:
     """Keys that make a diff meaningless: ``(nct_id, problem)``.
 
@@ -129,14 +140,19 @@ def key_problems(profile: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC) -> DataF
     export documents under one key), ``STORED_NULL`` and ``STORED_REPEATED`` (a null or
     repeated key in a stored table).
     """
-    k = F.col(spec.key_col)
-    problem = (
-        F.when(k.isNull() & (F.col("n_source") > 0), F.lit("MISSING"))
-        .when(F.col("doc_min") != F.col("doc_max"), F.lit("REPEATED"))
-        .when(k.isNull(), F.lit("STORED_NULL"))
-        .when((F.col("n_core") > 1) | (F.col("n_derived") > 1), F.lit("STORED_REPEATED"))
+    return profile.select(spec.key_col, problem_expr(spec).alias("problem")).filter(F.col("problem").isNotNull())
+
+
+def operation_expr() -> Column:
+    """Over a key profile row: ``INSERT``, ``UPDATE``, ``DELETE`` or NULL (no change)."""
+    in_source, in_core, in_derived = F.col("n_source") > 0, F.col("n_core") > 0, F.col("n_derived") > 0
+    core_changed = ~in_core | ~F.col("s_core").eqNullSafe(F.col("t_core"))
+    derived_changed = ~in_derived | ~F.col("s_derived").eqNullSafe(F.col("t_derived"))
+    return (
+        F.when(in_source & ~in_core & ~in_derived, F.lit(INSERT))
+        .when(in_source & (core_changed | derived_changed), F.lit(UPDATE))
+        .when(~in_source, F.lit(DELETE))
     )
-    return profile.select(spec.key_col, problem.alias("problem")).filter(F.col("problem").isNotNull())
 
 
 def _listed(core: Column, derived: Column, spec: SnapshotSpec) -> Column:

@@ -35,12 +35,19 @@ def version_check(stamps: DataFrame, stamp_col: str = "version_stamp") -> DataFr
     return agg.select("distinct_versions", "version_holder", (n == 1).alias("ok"), message.alias("message"))
 
 
-def require_version(stamps: DataFrame, stamp_col: str = "version_stamp") -> str:
-    """The export's single stamp; raises :class:`DataGateError` otherwise."""
-    row = version_check(stamps, stamp_col).first()
-    if not row["ok"]:
-        raise DataGateError(row["message"])
-    return row["version_holder"]
+def require_version(stamps: DataFrame, stamp_col: str = "version_stamp", counted: tuple | None = None) -> str:
+    """The export's single stamp; raises :class:`DataGateError` otherwise.
+
+    ``counted`` is ``(distinct stamps, smallest stamp)`` when already aggregated.
+    """
+    if counted is None:
+        row = version_check(stamps, stamp_col).first()
+        n, first = row["distinct_versions"], row["version_holder"]
+    else:
+        n, first = counted
+    if n != 1:
+        raise DataGateError(NO_VERSION if n == 0 else MANY_VERSIONS.replace("{n}", str(n)))
+    return first
 
 
 def key_check(keyed: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC) -> DataFrame:

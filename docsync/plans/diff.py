@@ -70,17 +70,29 @@ def diff_snapshot(
     _split_with_validity(keyed.select("source_file", k, "study_record"), spec).write.mode("errorifexists").parquet(split_path)
     split = spark.read.parquet(split_path)
 
-    bad = split.filter(~F.col("__ok")).select(F.col("source_file").alias(k), F.lit("NOT_ONE_JSON_OBJECT").alias("problem"))
-    K.raise_on_rows(bad, "export members that are not one JSON object", k)
-    version = K.require_version(split.select("version_stamp"))
+    # One pass over the staged split answers both gates; names are fetched only on failure.
+    gate = split.agg(
+        F.count_if(~F.col("__ok")).alias("bad"),
+        F.count_distinct("version_stamp").cast("bigint").alias("distinct_versions"),
+        F.min("version_stamp").alias("version_holder"),
+    ).first()
+    if gate["bad"]:
+        bad = split.filter(~F.col("__ok")).select(F.col("source_file").alias(k), F.lit("NOT_ONE_JSON_OBJECT").alias("problem"))
+        K.raise_on_rows(bad, "export members that are not one JSON object", k)
+    version = K.require_version(split.select("version_stamp"), counted=(gate["distinct_versions"], gate["version_holder"]))
 
     profile_path = f"{work_dir}/profile"
     C.key_profile(split.select(k, "document_hash", "core_hash", "derived_hash"), core, derived, spec).write.parquet(profile_path)
     profile = spark.read.parquet(profile_path)
-    K.raise_on_rows(C.key_problems(profile, spec), "keys that break the diff", k)
-
     classified = C.classify(profile, spec)
-    n_upserts = classified.filter(F.col("operation_type").isin(C.INSERT, C.UPDATE)).count()
+    problems = C.key_problems(profile, spec)
+    tally = profile.select(
+        F.when(C.problem_expr(spec).isNotNull(), 1).alias("p"),
+        F.when(C.operation_expr().isin(C.INSERT, C.UPDATE), 1).alias("u"),
+    ).agg(F.count("p").alias("problems"), F.count("u").alias("upserts")).first()
+    if tally["problems"]:
+        K.raise_on_rows(problems, "keys that break the diff", k)
+    n_upserts = tally["upserts"]
     cs = C.ChangeSet(
         C.upserts_from(classified, split, spec, n_upserts),
         C.deletions_from(classified, spec),
