@@ -205,20 +205,39 @@ def combine_targets(core: DataFrame, derived: DataFrame, spec: SnapshotSpec = DE
     )
 
 
-def upserts_from(classified: DataFrame, split: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC, changed_rows: int | None = None) -> DataFrame:
+def upserts_from(
+    classified: DataFrame,
+    split: DataFrame,
+    spec: SnapshotSpec = DEFAULT_SPEC,
+    changed_rows: int | None = None,
+    dedupe: bool = True,
+    all_inserts: bool = False,
+) -> DataFrame:
     """The upsert rows with all three components, joined back from the split texts.
 
     ``changed_rows`` (the counted number of upserts) lets the small side be broadcast
-    so the split is never shuffled; past the threshold it is a shuffle join.
+    so the split is never shuffled; past the threshold it is a shuffle join.  With
+    ``all_inserts`` (both stored tables empty) every source row is an insert and no
+    join is needed at all.  ``dedupe`` removes copies of one document listed twice;
+    without copies it is skipped, and with it the rows are never shuffled again.
     """
     k = spec.key_col
+    if all_inserts:
+        rows = split.filter(F.col(k).isNotNull()).select(
+            k, spec.core_col, spec.derived_col, spec.version_col,
+            F.lit(INSERT).alias("operation_type"), F.lit(True).alias("core_changed"), F.lit(True).alias("derived_changed"),
+            F.array(F.lit(spec.core_col), F.lit(spec.derived_col)).alias("columns_to_update"),
+        )
+        return rows.dropDuplicates([k]) if dedupe else rows
     changed = classified.filter(F.col("operation_type").isin(INSERT, UPDATE)).select(
         k, "operation_type", "core_changed", "derived_changed", "columns_to_update"
     )
     if changed_rows is not None:
         changed = maybe_broadcast(split.sparkSession, changed, changed_rows, KEY_ROW_BYTES)
     texts = split.select(k, spec.core_col, spec.derived_col, spec.version_col)
-    joined = texts.join(changed, k, "inner").dropDuplicates([k])
+    joined = texts.join(changed, k, "inner")
+    if dedupe:
+        joined = joined.dropDuplicates([k])
     return joined.select(*[f.name for f in upsert_schema(spec).fields])
 
 

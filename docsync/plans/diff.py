@@ -89,12 +89,22 @@ def diff_snapshot(
     tally = profile.select(
         F.when(C.problem_expr(spec).isNotNull(), 1).alias("p"),
         F.when(C.operation_expr().isin(C.INSERT, C.UPDATE), 1).alias("u"),
-    ).agg(F.count("p").alias("problems"), F.count("u").alias("upserts")).first()
+        F.when(F.col("n_source") > 1, 1).alias("c"),
+        F.col("n_core"),
+        F.col("n_derived"),
+    ).agg(
+        F.count("p").alias("problems"),
+        F.count("u").alias("upserts"),
+        F.count("c").alias("copies"),
+        F.sum("n_core").alias("core_rows"),
+        F.sum("n_derived").alias("derived_rows"),
+    ).first()
     if tally["problems"]:
         K.raise_on_rows(problems, "keys that break the diff", k)
     n_upserts = tally["upserts"]
+    first_load = not tally["core_rows"] and not tally["derived_rows"]
     cs = C.ChangeSet(
-        C.upserts_from(classified, split, spec, n_upserts),
+        C.upserts_from(classified, split, spec, n_upserts, dedupe=bool(tally["copies"]), all_inserts=first_load),
         C.deletions_from(classified, spec),
         C.version_metadata(split, spec),
     )

@@ -99,3 +99,14 @@ def test_snapshot_files_sorted_and_bucketed(spark, data_dir):
     for f, rows in df.toPandas().groupby("f"):
         assert list(rows.nct_id) == sorted(rows.nct_id)
         assert rows.bucket.nunique() == 1
+
+
+def test_first_load_inserts_every_document(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    rows = jobs.first_load(spark, folder).collect()
+    docs = {B.key_of(json.loads(r["study_record"])): json.loads(r["study_record"]) for r in jobs._keyed(spark, folder).collect()}
+    assert {r["nct_id"] for r in rows} == set(docs) and len(rows) == len(docs)
+    for r in rows:
+        assert r["operation_type"] == "INSERT"
+        assert json.loads(r["core_study_record"]) == B.core(docs[r["nct_id"]])
+        assert json.loads(r["derived_section_norm_json"]) == B.derived(docs[r["nct_id"]])
