@@ -12,8 +12,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for each node of ``edges (a, b)``; a component is named by its smallest node.
 
     Large-star and small-star steps alternate until no edge changes.  Each step is a minimum
-    per node joined back to the edges, so a node with very many neighbours is aggregated
-    before the shuffle and never gathered in one row.  Edges from a node to itself are
+    per node, stored and joined back to the edges, so a node with very many neighbours is
+    aggregated before the shuffle, can be split in the join and is never gathered in one row.  Edges from a node to itself are
     ignored; without edges the result is empty.
     """
     edges = stored(edges.select("a", "b").where("a <> b").distinct(), "edges")
@@ -33,13 +33,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Links each larger neighbour of a node to the smallest one around that node."""
     both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).union(edges.select("b", "a"))
-    least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+    least = stored(both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")), "least")
     return both.join(least, "u").where("v > u").select(F.col("v").alias("a"), F.col("m").alias("b")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Links each node and its smaller neighbours to the smallest of them."""
     down = edges.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
-    least = down.groupBy("u").agg(F.min("v").alias("m"))
+    least = stored(down.groupBy("u").agg(F.min("v").alias("m")), "least")
     moved = down.join(least, "u").where("v <> m").select(F.col("v").alias("a"), F.col("m").alias("b"))
     return moved.union(least.select("u", "m")).distinct()

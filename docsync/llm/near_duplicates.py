@@ -121,12 +121,13 @@ def link_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_c
     profiles = stored(_profiles(source, size, percent), "profiles")
     # Equal sets are one node from here on.
     nodes = stored(
-        profiles.where("n > 0").groupBy("node").agg(F.first("n").alias("n"), F.first("point").alias("point"), F.first("keys").alias("keys"), F.min("row").alias("row")),
+        profiles.where("n > 0").groupBy("node").agg(F.first("n").alias("n"), F.first("point").alias("point"), F.first("keys").alias("keys"), F.min("row").alias("row"), F.min("id").alias("id")),
         "nodes",
     )
     members = nodes.select(F.explode("keys").alias("key"), "node")
+    # Tables that are stored before a join let Spark split a key with very many rows.
     shared = members.groupBy("key").agg(F.min("node").alias("pivot"), F.max("node").alias("last"), F.count("*").alias("members")).where("pivot <> last").drop("last")
-    cells = stored(members.join(shared, "key"), "cells")
+    cells = stored(members.join(stored(shared, "shared"), "key"), "cells")
 
     links = _verified(source, nodes, _bounded(nodes, cells.where("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct(), percent), size, percent)
     parts = stored(connected_components(links), "components")
@@ -134,9 +135,10 @@ def link_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_c
     more = _verified(source, nodes, _cell_pairs(nodes, cells, parts, percent), size, percent)
     parts = stored(connected_components(links.union(more)), "components")
 
-    labelled = profiles.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    least = labelled.where("n > 0").groupBy("component").agg(F.min("id").alias("component_id"))
-    return labelled.join(least, "component", "left").select(
+    ids = nodes.select("node", "id").join(parts, "node", "left")
+    least = stored(ids.where("component is not null").groupBy("component").agg(F.min("id").alias("least")), "least")
+    names = stored(ids.join(least, "component", "left").select("node", F.coalesce("least", "id").alias("component_id")), "names")
+    return profiles.join(names, "node", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id")
     )
 
@@ -173,6 +175,7 @@ def _cell_pairs(nodes: DataFrame, cells: DataFrame, parts: DataFrame, percent: i
     """
     known = cells.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed = known.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
+    mixed = stored(mixed, "mixed")
     leaves = F.ceil(F.col("members") / LEAF).cast("int")
     leaf = F.pmod(F.hash("node"), leaves)
     units = (

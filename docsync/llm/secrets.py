@@ -17,6 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docsync.llm.storage import stored
 from docsync.session import new_work_dir
 
 
@@ -85,7 +86,9 @@ def scan_versions(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RU
             })
 
     unseen.mapInArrow(run, f"blob string, spans {SPANS}").withColumn("rules", F.lit(version)).write.mode("append").parquet(ledger)
-    findings = spark.read.parquet(ledger).where((F.col("rules") == version) & (F.size("spans") > 0)).select("blob", "spans").dropDuplicates(["blob"])
+    findings = spark.read.parquet(ledger).where((F.col("rules") == version) & (F.size("spans") > 0)).select("blob", "spans")
+    # Runs at the same time may both have scanned a blob.  Stored, the join can split a hot one.
+    findings = stored(findings.dropDuplicates(["blob"]), "findings")
     return named.drop("text").join(findings, "blob", "left").withColumn("spans", F.coalesce("spans", F.array().cast(SPANS)))
 
 
