@@ -19,6 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -143,7 +144,7 @@ def encode_documents(docs: DataFrame, definition: str, text_col: str = "text") -
 
 def _slices(batch: pa.RecordBatch, at: int) -> Iterator[pa.RecordBatch]:
     """Consecutive rows with about ``SLICE`` bytes of text at a time."""
-    size = np.cumsum(pa.compute.fill_null(pa.compute.binary_length(batch.column(at)), 0).to_numpy(zero_copy_only=False))
+    size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(at)), 0).to_numpy(zero_copy_only=False))
     begin = 0
     while begin < len(size):
         end = max(begin + 1, int(np.searchsorted(size, (size[begin - 1] if begin else 0) + SLICE, "right")))
