@@ -26,8 +26,8 @@ from docsync.llm.components import connected_components
 from docsync.llm.storage import stored
 from docsync.llm.words import hashed_words, mix, shingles
 
-#: Coordinates of a point.
-GROUPS = 128
+#: Coordinates of a point, and those of the coarser one that is compared first.
+GROUPS, COARSE = 512, 64
 #: Sets up to this size are found by their first shingles in hash order instead of by cells.
 SMALL_SET = 64
 #: Members of a cell that are compared at once.
@@ -129,10 +129,11 @@ def link_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_c
     shared = members.groupBy("key").agg(F.min("node").alias("pivot"), F.max("node").alias("last"), F.count("*").alias("members")).where("pivot <> last").drop("last")
     cells = stored(members.join(stored(shared, "shared"), "key"), "cells")
 
-    links = _verified(source, nodes, _bounded(nodes, cells.where("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct(), percent), size, percent)
+    texts = stored(_texts(source, nodes, cells), "texts")
+    links = _verified(texts, _bounded(nodes, cells.where("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct(), percent), size, percent)
     parts = stored(connected_components(links), "components")
     # What a pivot has not joined is compared with all members of its cells.
-    more = _verified(source, nodes, _cell_pairs(nodes, cells, parts, percent), size, percent)
+    more = _verified(texts, _cell_pairs(nodes, cells, parts, percent), size, percent)
     parts = stored(connected_components(links.union(more)), "components")
 
     ids = nodes.select("node", "id").join(parts, "node", "left")
@@ -188,11 +189,14 @@ def _cell_pairs(nodes: DataFrame, cells: DataFrame, parts: DataFrame, percent: i
 
     def compare(f: pd.DataFrame) -> Iterator[pd.DataFrame]:
         node, part, n = (f[c].to_numpy() for c in ("node", "component", "n"))
+        if (part == part[0]).all():
+            return
         points = np.frombuffer(b"".join(f["point"]), np.uint8).reshape(-1, GROUPS)
+        coarse = points.reshape(-1, COARSE, GROUPS // COARSE).sum(-1, dtype=np.int16)
         for i in range(len(f) - 1):
-            far = np.flatnonzero(part[i + 1 :] != part[i]) + i + 1
-            far = far[may_link(n[i], points[i], n[far], points[far], percent)]
+            far = np.flatnonzero((part[i + 1 :] != part[i]) & may_link(n[i], coarse[i], n[i + 1 :], coarse[i + 1 :], percent)) + i + 1
             if len(far):
+                far = far[may_link(n[i], points[i], n[far], points[far], percent)]
                 yield pd.DataFrame({"a": np.minimum(node[i], node[far]), "b": np.maximum(node[i], node[far])})
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -209,12 +213,14 @@ def _cell_pairs(nodes: DataFrame, cells: DataFrame, parts: DataFrame, percent: i
     return units.repartition("unit").sortWithinPartitions("unit").mapInPandas(run, "a long, b long").distinct()
 
 
-def _verified(source: DataFrame, nodes: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs whose texts have the similarity, stored."""
-    rows = nodes.select("node", "row")
-    pairs = stored(pairs.join(rows.toDF("a", "row_a"), "a").join(rows.toDF("b", "row_b"), "b"), "pairs")
-    wanted = pairs.select(F.col("row_a").alias("row")).union(pairs.select("row_b")).distinct()
-    texts = stored(source.select("row", "text").join(wanted, "row").dropDuplicates(["row"]), "texts")
+def _texts(source: DataFrame, nodes: DataFrame, cells: DataFrame) -> DataFrame:
+    """``(node, text)`` of each node that shares a cell.  Copies of a text meet before the shuffle."""
+    wanted = cells.select("node").distinct().join(nodes.select("node", "row"), "node")
+    return source.groupBy("row").agg(F.first("text").alias("text")).join(wanted, "row").select("node", "text")
+
+
+def _verified(texts: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` whose texts have the similarity, stored."""
 
     def run(frames: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in frames:
@@ -222,7 +228,7 @@ def _verified(source: DataFrame, nodes: DataFrame, pairs: DataFrame, size: int,
             same = [(100 + percent) * len(np.intersect1d(x, y, assume_unique=True)) >= percent * (len(x) + len(y)) for x, y in zip(*sides)]
             yield batch.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
 
-    both = pairs.join(texts.toDF("row_a", "text_a"), "row_a").join(texts.toDF("row_b", "text_b"), "row_b")
+    both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     return stored(both.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long"), "links")
 
 
