@@ -148,15 +148,16 @@ def sort_elements(array_value: Column, key: str) -> Column:
     arr = as_array(array_value)
     keyed = F.transform(
         arr,
-        lambda e, i: F.struct(
+        lambda e: F.struct(
             get(e, f"$.{key}").isNull().alias("missing"),
             F.to_json(get(e, f"$.{key}")).alias("k"),
             F.to_json(e).alias("t"),
-            i.alias("i"),
         ),
     )
-    ordered = F.transform(F.array_sort(keyed), lambda s: F.element_at(arr, s["i"] + 1))
-    return F.when(arr.isNull() | (F.size(arr) < 2), array_value).otherwise(F.to_variant_object(ordered))
+    # The sorted texts make up the new array: looking elements up again would cast the whole
+    # array once for each of them.
+    text = F.concat(F.lit("["), F.array_join(F.transform(F.array_sort(keyed), lambda s: s["t"]), ","), F.lit("]"))
+    return F.when(arr.isNull() | (F.size(arr) < 2), array_value).otherwise(F.parse_json(text))
 
 
 def array_keys_text(array_value: Column, key: str) -> Column:

@@ -30,19 +30,10 @@ from docsync.spec import DEFAULT_SPEC
 
 SPEC = DEFAULT_SPEC
 K_ = SPEC.key_col
-# Tables large enough to be spread over all cores when a file arrives as one split.
-SPREAD = {"export_members", "core_records", "derived_records", "landing_files"}
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    df = spark.read.parquet(f"{folder}/{name}.parquet")
-    if name in SPREAD:
-        # A single row group reads as one task; spread it so every core works.  With
-        # many files (the normal case at scale) this is a no-op.
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+    return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def _members(spark, folder):
@@ -216,12 +207,8 @@ def key_order(spark, folder):
 
 
 def component_init(spark, folder):
-    work = new_work_dir(spark, "component_init")
-    core, derived = _stored(spark, folder)
-    core.write.parquet(f"{work}/core_records")
-    # The derived table does not exist yet: it is created empty.
-    c, d = io.load_components(spark, f"{work}/core_records", f"{work}/derived_records", SPEC)
-    return R.table_stats(c, d)
+    """Opens both tables, or creates the missing ones empty, and counts their rows."""
+    return R.table_stats(*io.load_components(spark, f"{folder}/core_records.parquet", f"{folder}/derived_records.parquet", SPEC))
 
 
 def table_stats(spark, folder):
@@ -439,11 +426,11 @@ def approx_top_terms(spark, folder, k: int = 10):
     return counts.orderBy(F.desc("studies"), "term_id").limit(k).select("term_id", "studies")
 
 
-def approx_change_rate(spark, folder, target_keys: int = 200_000):
+def approx_change_rate(spark, folder):
     from docsync.operators.estimates import change_rate
 
     core, derived = _stored(spark, folder)
-    return change_rate(_members(spark, folder), core, derived, SPEC, target_keys)
+    return change_rate(_members(spark, folder), core, derived, SPEC)
 
 
 # --- snapshot files -------------------------------------------------------------

@@ -86,11 +86,16 @@ def _key_sets(doc: Column, spec: SnapshotSpec) -> Column:
     return F.array(*items)
 
 
+def _once(table: DataFrame, col: str, spec: SnapshotSpec) -> DataFrame:
+    """A stored table with one row per key, should its keys repeat."""
+    return table.groupBy(spec.key_col).agg(F.max(col).alias(col))
+
+
 def term_changes(keyed: DataFrame, derived: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC) -> DataFrame:
     """Browse-array element keys added or removed, per key and array path."""
     k = spec.key_col
     new = parsed(keyed).select(k, _key_sets(F.col(DOC), spec).alias("new")).dropDuplicates([k])
-    old = parsed(derived, spec.derived_col).select(k, _key_sets(F.col(DOC), spec).alias("old"))
+    old = parsed(_once(derived, spec.derived_col, spec), spec.derived_col).select(k, _key_sets(F.col(DOC), spec).alias("old"))
     both = new.join(old, k)
     pairs = both.select(k, F.inline(F.arrays_zip(F.col("new"), F.col("old"))))
     diffs = pairs.select(
@@ -120,7 +125,7 @@ def module_changes(keyed: DataFrame, core: DataFrame, spec: SnapshotSpec = DEFAU
     """Per key held by both: each core unit ADDED, REMOVED or CHANGED (as JSON values)."""
     k = spec.key_col
     new = parsed(keyed).select(k, core_units(F.col(DOC), spec).alias("a")).dropDuplicates([k])
-    old = parsed(core, spec.core_col).select(k, core_units(F.col(DOC), spec).alias("b"))
+    old = parsed(_once(core, spec.core_col, spec), spec.core_col).select(k, core_units(F.col(DOC), spec).alias("b"))
     both = new.join(old, k)
     units = both.select(k, "a", "b", F.explode(F.array_distinct(F.concat(F.map_keys("a"), F.map_keys("b")))).alias("unit"))
     a, b = F.try_element_at("a", F.col("unit")), F.try_element_at("b", F.col("unit"))
@@ -134,7 +139,7 @@ def status_transitions(keyed: DataFrame, core: DataFrame, spec: SnapshotSpec = D
     old = value_at(core.withColumnRenamed(spec.core_col, "study_record"), "study_record", STATUS_PATH, "old_status", spec)
     both = new.join(old, k)
     moved = both.filter(~F.col("old_status").eqNullSafe(F.col("new_status")))
-    return moved.groupBy("old_status", "new_status").agg(F.count(F.lit(1)).cast("bigint").alias("studies"))
+    return moved.groupBy("old_status", "new_status").agg(F.count_distinct(k).cast("bigint").alias("studies"))
 
 
 def key_file_mismatch(keyed: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC) -> DataFrame:
@@ -168,7 +173,7 @@ def noise_suppressed_keys(keyed: DataFrame, derived: DataFrame, spec: SnapshotSp
         F.md5(J.text(J.derived_component(doc, spec, sort_arrays=False))).alias("r"),
         reordered.cast("int").alias("reordered_arrays"),
     ).dropDuplicates([k])
-    stored = derived.select(k, F.md5(J.canonical(F.col(spec.derived_col))).alias("t"))
+    stored = _once(derived, spec.derived_col, spec).select(k, F.md5(J.canonical(F.col(spec.derived_col))).alias("t"))
     both = src.join(stored, k)
     return both.filter((F.col("n") == F.col("t")) & (F.col("r") != F.col("t"))).select(k, "reordered_arrays")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docsync.session import new_work_dir
 from docsync.spec import DEFAULT_SPEC, SnapshotSpec
 
 # Messages of the version gate, one per outcome.
@@ -12,9 +13,6 @@ NO_VERSION = "not ok 1 - No versionHolder found in dataset"
 ONE_VERSION = "ok 1 - Single versionHolder found: "
 MANY_VERSIONS = "not ok 1 - Multiple versionHolders found ({n} distinct values)"
 
-# How many offending keys an error message names before it summarises the rest.
-NAMED_IN_ERROR = 1000
-
 
 class DataGateError(RuntimeError):
     """Raised when input fails a gate; the message names what failed."""
@@ -76,12 +74,17 @@ def key_check(keyed: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC) -> DataFrame:
 
 
 def raise_on_rows(problems: DataFrame, what: str, key_col: str = "nct_id") -> None:
-    """Raise naming the keys of ``problems`` (one row per offending key), if any."""
-    rows = problems.limit(NAMED_IN_ERROR + 1).collect()
-    if rows:
-        names = ", ".join(f"{r[key_col]!r} ({r['problem']})" for r in rows[:NAMED_IN_ERROR])
-        more = " and more" if len(rows) > NAMED_IN_ERROR else ""
-        raise DataGateError(f"{what}: {names}{more}")
+    """Raise naming the keys of ``problems`` (one row per offending key), if any.
+
+    The list is also left as a table in the work folder, for tools to read.
+    """
+    if problems.isEmpty():
+        return
+    path = new_work_dir(problems.sparkSession, "problems")
+    problems.write.parquet(path)
+    rows = problems.sparkSession.read.parquet(path).select(key_col, "problem").toLocalIterator()
+    names = ", ".join(f"{r[key_col]!r} ({r['problem']})" for r in rows)
+    raise DataGateError(f"{what}: {names} (listed in {path})")
 
 
 def stored_key_problems(table: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC) -> DataFrame:

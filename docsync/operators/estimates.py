@@ -1,4 +1,4 @@
-"""Estimates that avoid a full pass where a sample answers the question."""
+"""Estimates of how much an export changes."""
 
 from __future__ import annotations
 
@@ -7,33 +7,19 @@ from pyspark.sql import functions as F
 
 from docsync.operators import changes as C
 from docsync.operators import documents as D
-from docsync.session import maybe_broadcast
 from docsync.sources.export import is_document
 from docsync.spec import DEFAULT_SPEC, SnapshotSpec
 
-SAMPLE_BUCKETS = 1_000_000
 
+def change_rate(members: DataFrame, core: DataFrame, derived: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC) -> DataFrame:
+    """``upsert_share, sample_keys``: the share of export documents that a diff would upsert.
 
-def change_rate(members: DataFrame, core: DataFrame, derived: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC, target_keys: int = 200_000) -> DataFrame:
-    """``upsert_share, sample_keys``: the share of export documents that a diff would
-    upsert, measured on a deterministic hash sample of members of about
-    ``target_keys`` documents (all of them when the export is smaller).
-
-    Only sampled members are parsed, and only stored rows of sampled keys are hashed:
-    the stored tables are semi-joined against the sampled keys before any parsing.
+    All keys are compared, by hashes alone: a sample would miss most changes when few
+    documents changed.
     """
     k = spec.key_col
-    docs = members.filter(is_document())
-    n = docs.count()
-    fraction = 1.0 if n <= target_keys else target_keys / n
-    if fraction < 1.0:
-        cut = int(fraction * SAMPLE_BUCKETS)
-        docs = docs.filter(F.pmod(F.xxhash64("member_path"), F.lit(SAMPLE_BUCKETS)) < cut)
-    split = D.split_components(D.with_key(docs, spec), spec, extra=True).select(k, "document_hash", "core_hash", "derived_hash").cache()
-    keys = split.select(k).filter(F.col(k).isNotNull()).distinct().cache()
-    n_keys = keys.count()
-    keys_b = maybe_broadcast(members.sparkSession, keys, n_keys)
-    profile = C.key_profile(split, core.join(keys_b, k, "left_semi"), derived.join(keys_b, k, "left_semi"), spec)
+    split = D.split_components(D.with_key(members.filter(is_document()), spec), spec, extra=True)
+    profile = C.key_profile(split.select(k, "document_hash", "core_hash", "derived_hash"), core, derived, spec)
     cls = C.classify(profile, spec).filter("in_source")
     out = cls.agg(
         F.count_if(F.col("operation_type").isNotNull()).alias("u"),

@@ -22,8 +22,9 @@ from docsync.spec import DEFAULT_SPEC, SnapshotSpec
 
 
 def snapshot_rows(keyed: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC) -> DataFrame:
-    """``nct_id, study_record, bucket`` for distinct, keyed export documents."""
-    return D.with_bucket(keyed, spec).select(spec.key_col, "study_record", "bucket")
+    """``nct_id, study_record, bucket``, one row per key: copies of a document that were
+    listed under other names or times have passed the key check and count once."""
+    return D.with_bucket(keyed, spec).select(spec.key_col, "study_record", "bucket").dropDuplicates([spec.key_col])
 
 
 def check_documents(keyed: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC) -> None:

@@ -9,6 +9,7 @@ written, so a run that stops between the two writes is repaired by the next diff
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -146,19 +147,18 @@ def tables_after(spark: SparkSession, state: TableState, spec: SnapshotSpec = DE
 
 
 def sync_until_stable(
-    spark: SparkSession, keyed: DataFrame, state: TableState, out_dir: str, run_log_path: str, spec: SnapshotSpec = DEFAULT_SPEC, max_rounds: int = 5
+    spark: SparkSession, keyed: DataFrame, state: TableState, out_dir: str, run_log_path: str, spec: SnapshotSpec = DEFAULT_SPEC
 ) -> list[tuple[int, int, int]]:
     """Sync repeatedly, each round on the tables the previous one left, until a round
     finds nothing to change.  Returns ``(round, upserts, deletions)`` per round."""
     out = []
-    for rnd in range(1, max_rounds + 1):
+    for rnd in count(1):
         result = sync_snapshot(spark, keyed, state, out_dir, run_log_path, spec)
         ups, dels = result.diff.change_set.upserts.count(), result.diff.change_set.deletions.count()
         out.append((rnd, ups, dels))
         state = result.applied.state
         if ups == 0 and dels == 0:
             return out
-    raise K.DataGateError(f"sync did not settle after {max_rounds} rounds")
 
 
 def replay_exports(

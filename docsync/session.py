@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,12 +40,10 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
-    try:
-        value = int(str(raw).rstrip("bB"))
-    except ValueError:
-        value = 10 * 1024 * 1024
-    return value
+    """The session's broadcast threshold in bytes, whatever unit it was set in."""
+    raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760").lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgt]?)b?", raw).groups()
+    return int(number) << 10 * " kmgt".index(unit or " ")
 
 
 def fits_broadcast(spark: SparkSession, rows: int, row_bytes: int = KEY_ROW_BYTES) -> bool:
@@ -73,19 +72,13 @@ def distinct_rows(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
 
     Instead of shuffling whole rows, this finds repeated fingerprints with a skinny
     aggregation, then removes copies only among the rows that have a repeated
-    fingerprint.  Unique rows are never moved.
+    fingerprint.
     """
-    spark = df.sparkSession
     cols = list(cols or df.columns)
     fp = "__fp"
     tagged = df.withColumn(fp, row_fingerprint(cols))
-    repeated = tagged.groupBy(fp).count().filter(F.col("count") > 1).select(fp)
-    n = repeated.count()
-    if n == 0:
-        return df
-    if not fits_broadcast(spark, n, 48):
-        return df.dropDuplicates(cols)
-    marked = tagged.join(F.broadcast(repeated.withColumn("__rep", F.lit(True))), fp, "left")
+    repeated = tagged.groupBy(fp).count().filter("count > 1").select(fp, F.lit(True).alias("__rep"))
+    marked = tagged.join(repeated, fp, "left")
     unique = marked.filter(F.col("__rep").isNull()).drop(fp, "__rep")
     copies = marked.filter(F.col("__rep")).drop(fp, "__rep").dropDuplicates(cols)
     return unique.unionByName(copies)

@@ -45,7 +45,7 @@ def parse_site_files(files: DataFrame) -> DataFrame:
     integer; ``last_updated`` is a ``yyyy-MM-dd`` date.
     """
     raw = files.select("file_path", "content").mapInPandas(_records, RAW_SCHEMA)
-    enrollment = F.when(F.col("enrollment").rlike(r"^[+-]?[0-9]+$"), F.col("enrollment").cast("bigint"))
+    enrollment = F.when(F.col("enrollment").rlike(r"^[+-]?[0-9]+$"), F.col("enrollment").try_cast("bigint"))
     date = F.try_to_date(F.col("last_updated"), "yyyy-MM-dd")
     return raw.select(
         "source_file", "record", "nct_id", "site_name", "city", "country",
