@@ -41,9 +41,8 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFram
     """
     key = ["doc_id", "text_hash"]
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    # Doubling step by step keeps each expression small.
     named = texts.where(F.col("text").isNotNull()).select(*key, F.split("text", "\n", -1).alias("lines")).select(*key, run_names(F.col("lines"), min_lines).alias("names"))
-    suffixes = named.select(*key, F.posexplode("names").alias("line", "name"))
+    suffixes = stored(named.select(*key, F.posexplode("names").alias("line", "name")), "suffixes")
     place = F.struct(*key, "line")
     intervals = suffixes.groupBy("name").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last").drop("last")
     copies = suffixes.join(stored(intervals, "intervals"), "name").select(*key, "line", (F.col("first") == place).alias("is_first"))

@@ -76,7 +76,7 @@ def scan_versions(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RU
             raise
         known = spark.createDataFrame([], "blob string")
     # One text per blob moves; copies meet before the shuffle.
-    unseen = named.select("blob", "text").join(known, "blob", "left_anti").groupBy("blob").agg(F.first("text").alias("text"))
+    unseen = named.groupBy("blob").agg(F.first("text").alias("text")).join(known, "blob", "left_anti")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
