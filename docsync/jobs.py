@@ -3,7 +3,7 @@
 The folder holds the tables as ``<name>.parquet``: ``export_members`` (the current
 export's member listing), ``core_records`` and ``derived_records`` (the stored
 component tables), ``pending_upserts`` / ``pending_deletions`` / ``pending_versions``
-(a change set not yet applied), ``landing_files``, ``site_csv_files`` and ``run_log``.
+(a change set not yet applied), ``landing_files``, ``loose_files``, ``site_csv_files`` and ``run_log``.
 Jobs never write into that folder; whatever they write goes to a fresh folder under
 the session's work root (``spark.checkpoint.dir``).
 """
@@ -21,6 +21,7 @@ from docsync.operators import checks as K
 from docsync.operators import documents as D
 from docsync.operators import merge as M
 from docsync.operators import reports as R
+from docsync.operators import summary as SU
 from docsync.plans import diff as PD
 from docsync.plans import sync as PS
 from docsync.session import distinct_rows, new_work_dir
@@ -353,12 +354,10 @@ def merge_derived(spark, folder):
 
 
 def commit_metadata(spark, folder):
-    cs = _pending(spark, folder)
-    version = PS.version_row(cs.versions, SPEC)
-    if version is None:
-        return PS.provenance(spark, [], "", "", SPEC)
-    tables = [r["table_name"] for r in R.apply_plan(cs.upserts, cs.deletions, SPEC).filter("apply").collect()]
-    return PS.provenance(spark, tables, version[0], version[1], SPEC)
+    """What the run log says of each table that the pending change set has rewritten."""
+    work = new_work_dir(spark, "commit_metadata")
+    _apply_pending(spark, folder, work, check_keys=False)
+    return io.read_run_log(spark, f"{work}/run_log").select("table_name", "properties")
 
 
 def change_set_io(spark, folder):
@@ -370,16 +369,30 @@ def change_set_io(spark, folder):
     return counts[0].unionByName(counts[1]).unionByName(counts[2])
 
 
-def apply_change_set(spark, folder):
-    work = new_work_dir(spark, "apply_change_set")
+def _apply_pending(spark, folder, work, check_keys=True) -> PS.ApplyResult:
     state = _stage_state(spark, folder, work)
     cs_path = f"{work}/pending"
     io.write_change_set(_pending(spark, folder), cs_path)
     cs = io.read_change_set(spark, cs_path, SPEC)
-    result = PS.apply_change_set(spark, cs, state, work, f"{work}/run_log", io.next_run_id(spark, f"{work}/run_log"), SPEC)
+    return PS.apply_change_set(spark, cs, state, work, f"{work}/run_log", io.next_run_id(spark, f"{work}/run_log"), SPEC, check_keys)
+
+
+def apply_change_set(spark, folder):
+    result = _apply_pending(spark, folder, new_work_dir(spark, "apply_change_set"))
     return PS.tables_after(spark, result.state, SPEC)
 
 
+def revert_change_set(spark, folder):
+    """The feed that restores both tables after a bad or partial export was applied."""
+    cs = _pending(spark, folder)
+    parts = []
+    for name, stored, col in zip(PS.TABLES, _stored(spark, folder), SPEC.component_cols):
+        K.require_unique_keys(stored, name, SPEC)
+        undo = M.revert_source(stored, M.merge_source(cs.upserts, cs.deletions, col, SPEC), col, SPEC)
+        parts.append(undo.select(F.lit(col).alias("component"), K_, "value", "operation"))
+    return parts[0].unionByName(parts[1])
+
+
 # --- sync -----------------------------------------------------------------------
 
 
@@ -446,6 +459,13 @@ def build_snapshot(spark, folder):
     return io.read_snapshot(spark, _snapshot_path(spark, folder, "build_snapshot"), SPEC)
 
 
+def study_summary(spark, folder):
+    """All studies of the export as one typed table."""
+    path = f"{new_work_dir(spark, 'study_summary')}/studies"
+    SU.study_summary(build_snapshot(spark, folder), SPEC).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def snapshot_write(spark, folder):
     return io.read_snapshot(spark, _snapshot_path(spark, folder, "snapshot_write"), SPEC).select("bucket", K_, "study_record")
 
@@ -472,7 +492,7 @@ def json_merge_patch(spark, folder, patch: dict | None = None):
 def json_document_scan(spark, folder):
     from docsync.sources import landing as L
 
-    return L.scan_documents(table(spark, folder, "landing_files"))
+    return L.scan_documents(table(spark, folder, "loose_files"))
 
 
 def ingest_landing_files(spark, folder):

@@ -49,6 +49,20 @@ def merge_feed(upserts: DataFrame, deletions: DataFrame, spec: SnapshotSpec = DE
     return parts[0].unionByName(parts[1])
 
 
+def revert_source(table: DataFrame, feed: DataFrame, value_col: str, spec: SnapshotSpec = DEFAULT_SPEC) -> DataFrame:
+    """``nct_id, value, operation``: the feed that undoes ``feed`` once it is merged into ``table``.
+
+    A stored row that the feed removes or overwrites with another text comes back as it was;
+    a row that the feed adds is deleted.  Only rows with a key in the feed are looked at.
+    """
+    k = spec.key_col
+    written = F.max(F.when(F.col("operation") == UPSERT, F.struct("value")))
+    after = feed.groupBy(k).agg(written.alias("after"))
+    before = table.select(k, F.struct(F.col(value_col).alias("value")).alias("before"))
+    changed = after.join(before, k, "left").filter(~F.col("before").eqNullSafe(F.col("after")))
+    return changed.select(k, F.col("before.value").alias("value"), F.when(F.col("before").isNull(), DELETE).otherwise(UPSERT).alias("operation"))
+
+
 def apply_changes(table: DataFrame, feed: DataFrame, value_col: str, spec: SnapshotSpec = DEFAULT_SPEC, feed_rows: int | None = None) -> DataFrame:
     """MERGE by key: a DELETE removes the stored row, an UPSERT overwrites or inserts it,
     a DELETE of an absent key does nothing, every other stored row is kept as stored.

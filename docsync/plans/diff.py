@@ -49,6 +49,7 @@ class DiffResult:
     change_set: C.ChangeSet
     rows: DataFrame
     classified: DataFrame
+    reports: dict[str, DataFrame]
 
 
 def diff_snapshot(
@@ -62,7 +63,7 @@ def diff_snapshot(
     """Gate, normalise, compare and write the change set under ``work_dir/change_set``.
 
     ``keyed`` holds the export documents (``source_file, nct_id, study_record``); copies
-    of one document may repeat.  Raises :class:`DataGateError` when the export has not
+    of one document may repeat.  Change counts and patterns are stored in ``work_dir/reports``.  Raises :class:`DataGateError` when the export has not
     exactly one stamp, holds a member that is not one JSON object, or when a key is
     missing or carried by different documents, or is null or repeated in a table.
     """
@@ -112,7 +113,8 @@ def diff_snapshot(
     cs_path = f"{work_dir}/change_set"
     io.write_change_set(cs, cs_path)
     written = io.read_change_set(spark, cs_path, spec)
-    return DiffResult(cs_path, version, written, C.diff_rows(classified, spec), classified)
+    reports = io.write_reports(spark, diff_reports(written, spec), f"{work_dir}/reports")
+    return DiffResult(cs_path, version, written, C.diff_rows(classified, spec), classified, reports)
 
 
 def _split_with_validity(keyed: DataFrame, spec: SnapshotSpec) -> DataFrame:

@@ -81,7 +81,8 @@ def apply_change_set(
 
     Each rewritten table goes to ``out_dir/<table>-<run_id>`` and gets one run-log row
     after its write commits.  Nothing is written when no version row carries a stamp.
-    ``only`` limits the tables considered (the rest keep their paths).
+    ``only`` limits the tables considered (the rest keep their paths).  The summary and the
+    statistics after the run are stored in ``out_dir/reports-<run_id>``.
     """
     paths = state.paths()
     tables = {name: io.read_table(spark, p, io.core_schema(spec) if name == "core_records" else io.derived_schema(spec)) for name, p in paths.items()}
@@ -110,7 +111,7 @@ def apply_change_set(
         "apply_summary": R.apply_summary(cs.upserts, cs.deletions, spec),
         "table_stats": R.table_stats(core, derived),
     }
-    return ApplyResult(new_state, rewritten, reports)
+    return ApplyResult(new_state, rewritten, io.write_reports(spark, reports, f"{out_dir}/reports-{run_id}"))
 
 
 @dataclass

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import zipfile
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pandas as pd
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,12 +46,17 @@ def export_documents(members: DataFrame) -> DataFrame:
     return distinct_rows(members.filter(is_document()))
 
 
+def _open_zip(uri: str) -> zipfile.ZipFile:
+    """An archive on any file system that Arrow reads; only the parts asked for are fetched."""
+    store, path = pafs.FileSystem.from_uri(quote(uri, safe="/:@"))
+    return zipfile.ZipFile(store.open_input_file(path))
+
+
 def _list_members(paths: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in paths:
         rows = []
         for archive in batch["path"]:
-            local = archive[5:] if archive.startswith("file:") else archive
-            with zipfile.ZipFile(local) as zf:
+            with _open_zip(archive) as zf:
                 for info in zf.infolist():
                     rows.append((archive, info.filename))
         yield pd.DataFrame(rows, columns=["archive", "member_path"])
@@ -62,10 +69,12 @@ def _read_members(items: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out = []
         handles: dict[str, zipfile.ZipFile] = {}
         for archive, name in zip(batch["archive"], batch["member_path"]):
-            local = archive[5:] if archive.startswith("file:") else archive
-            zf = handles.get(local) or handles.setdefault(local, zipfile.ZipFile(local))
+            if archive not in handles:
+                handles[archive] = _open_zip(archive)
+            zf = handles[archive]
             info = zf.getinfo(name)
-            content = None if info.is_dir() else zf.read(name).decode("utf-8")
+            # Only documents must be text.
+            content = None if info.is_dir() else zf.read(name).decode("utf-8", "strict" if name.endswith(".json") else "replace")
             out.append((name, info.file_size, dt.datetime(*info.date_time), content))
         for zf in handles.values():
             zf.close()
@@ -78,7 +87,7 @@ def read_zip(spark: SparkSession, path: str, members_per_task: int = 2000) -> Da
     The first pass lists member names per archive; the listing is then spread over
     ``ceil(members / members_per_task)`` tasks, each opening the archive by path and
     reading only its own members, so one large archive is read by many executors.
-    The path must be on storage that every executor can open.
+    The path must be on storage that every executor can open through Arrow.
     """
     archives = spark.read.format("binaryFile").load(path).select("path")
     listing = archives.mapInPandas(_list_members, "archive string, member_path string")

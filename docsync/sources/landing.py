@@ -47,7 +47,7 @@ def _reject_constant(name):
 
 
 def document_reason(text: str, key_members: tuple[str, ...] = KEY_MEMBERS) -> str | None:
-    """The first reason one document text is unusable, or None."""
+    """The first reason one document text is unusable, or None.  Without ``key_members`` it needs no key."""
     if text.strip(WHITESPACE) == "":
         return EMPTY
     body = text.lstrip(WHITESPACE)
@@ -70,6 +70,8 @@ def document_reason(text: str, key_members: tuple[str, ...] = KEY_MEMBERS) -> st
         return TRAILING
     if repeated:
         return DUPLICATE
+    if not key_members:
+        return None
     node = value
     for name in key_members:
         node = node.get(name) if isinstance(node, dict) else None
@@ -78,17 +80,17 @@ def document_reason(text: str, key_members: tuple[str, ...] = KEY_MEMBERS) -> st
     return None
 
 
-def file_reason(content: str | None, lines: bool) -> str | None:
+def file_reason(content: str | None, lines: bool, key_members: tuple[str, ...] = KEY_MEMBERS) -> str | None:
     """A ``.json`` file is one document; a ``.jsonl`` file takes its first bad line's reason."""
     if content is None:
         return EMPTY
     if not lines:
-        return document_reason(content)
+        return document_reason(content, key_members)
     docs = [ln for ln in content.split("\n") if ln.strip(WHITESPACE)]
     if not docs:
         return EMPTY
     for ln in docs:
-        reason = document_reason(ln)
+        reason = document_reason(ln, key_members)
         if reason is not None:
             return reason
     return None
@@ -99,6 +101,12 @@ def landing_reason(path: pd.Series, content: pd.Series) -> pd.Series:
     return pd.Series([file_reason(c, p.endswith(".jsonl")) for p, c in zip(path, content)])
 
 
+@pandas_udf(T.StringType())
+def syntax_reason(path: pd.Series, content: pd.Series) -> pd.Series:
+    """As :func:`landing_reason`, for documents that need no key."""
+    return pd.Series([file_reason(c, p.endswith(".jsonl"), ()) for p, c in zip(path, content)], dtype=object)
+
+
 def is_json_file(path_col: str = "file_path"):
     return F.col(path_col).endswith(".json") | F.col(path_col).endswith(".jsonl")
 
@@ -115,13 +123,17 @@ def quarantine(checked: DataFrame) -> DataFrame:
     return checked.filter(F.col("reason").isNotNull()).select("file_path", "arrived_at", "reason")
 
 
+def document_texts():
+    """The documents of a file: its non-blank lines, or all of it when it is one document."""
+    lines = F.filter(F.split("content", "\n"), lambda ln: F.trim(ln, F.lit(WHITESPACE)) != F.lit(""))
+    return F.when(F.col("file_path").endswith(".jsonl"), lines).otherwise(F.array("content"))
+
+
 def documents(checked: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC) -> DataFrame:
     """One row per document of a good file: ``source_file, arrived_at, delivery_id,
     ordinal, nct_id, study_record`` (ordinal counts non-blank lines, 1 for ``.json``)."""
     good = checked.filter(F.col("reason").isNull())
-    is_lines = F.col("file_path").endswith(".jsonl")
-    texts = F.when(is_lines, F.filter(F.split("content", "\n"), lambda ln: F.trim(ln, F.lit(WHITESPACE)) != F.lit(""))).otherwise(F.array("content"))
-    rows = good.select("file_path", "arrived_at", "delivery_id", F.posexplode(texts).alias("pos", "study_record"))
+    rows = good.select("file_path", "arrived_at", "delivery_id", F.posexplode(document_texts()).alias("pos", "study_record"))
     parsed = rows.withColumn("__doc", J.parse(F.col("study_record")))
     return parsed.select(
         F.col("file_path").alias("source_file"),
@@ -148,13 +160,12 @@ def scan_documents(files: DataFrame) -> DataFrame:
 
     Unlike :func:`ingest`, a document without a key is not an error here.
     """
-    checked = checked_files(files).cache()
-    bad = checked.filter(F.col("reason").isNotNull() & (F.col("reason") != MISSING_KEY)).select("file_path", "reason").distinct()
-    names = [f"{r['file_path']} ({r['reason']})" for r in bad.orderBy("file_path").collect()]
+    rows = files.filter(is_json_file())
+    bad = rows.select("file_path", syntax_reason("file_path", "content").alias("reason")).filter("reason is not null").distinct()
+    names = [f"{r['file_path']} ({r['reason']})" for r in bad.orderBy("file_path").toLocalIterator()]
     if names:
-        raise BadFilesError("malformed landing files: " + ", ".join(names))
-    docs = documents(checked.withColumn("reason", F.lit(None).cast("string")))
-    return docs.select("source_file", "study_record")
+        raise BadFilesError("malformed files: " + ", ".join(names))
+    return distinct_rows(rows).select(F.col("file_path").alias("source_file"), F.explode(document_texts()).alias("study_record"))
 
 
 def read_landing_folder(spark: SparkSession, path: str) -> DataFrame:

@@ -125,6 +125,13 @@ def read_change_set(spark: SparkSession, path: str, spec: SnapshotSpec = DEFAULT
     )
 
 
+def write_reports(spark: SparkSession, reports: dict[str, DataFrame], path: str) -> dict[str, DataFrame]:
+    """Store each report of a run under its name, and return them as stored."""
+    for name, report in reports.items():
+        report.write.mode("errorifexists").parquet(f"{path}/{name}")
+    return {name: spark.read.parquet(f"{path}/{name}") for name in reports}
+
+
 def read_run_log(spark: SparkSession, path: str) -> DataFrame:
     if not exists(spark, path):
         return spark.createDataFrame([], RUN_LOG_SCHEMA)
