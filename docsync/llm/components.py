@@ -11,25 +11,26 @@ from docsync.llm.storage import stored
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for each node of ``edges (a, b)``; a component is named by its smallest node.
 
-    Large-star and small-star steps alternate until no edge changes.  Each step is a minimum
+    Large-star and small-star steps alternate until all edges form stars.  Each step is a minimum
     per node, stored and joined back to the edges, so a node with very many neighbours is
     aggregated before the shuffle, can be split in the join and is never gathered in one row.  Edges from a node to itself are
     ignored; without edges the result is empty.
     """
     edges = stored(edges.select("a", "b").where("a <> b").distinct(), "edges")
-    before = None
-    while True:
+    while not _are_stars(edges):
         edges = stored(_small_star(_large_star(edges)), "edges")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == before:
-            break
-        before = now
     # Now each edge leads from the smallest node of a component to another one.
     pairs = edges.select(F.least("a", "b").alias("component"), F.greatest("a", "b").alias("node"))
     roots = pairs.select("component").distinct().select("component", F.col("component").alias("node"))
     return pairs.unionByName(roots).select("node", "component")
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether each node is either the smaller end of its edges or the larger end of only one."""
+    ends = edges.select(F.explode(F.array(F.struct(F.greatest("a", "b").alias("node"), F.lit(1).alias("up")), F.struct(F.least("a", "b").alias("node"), F.lit(0).alias("up")))).alias("end")).select("end.*")
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.min("up").alias("low")).where("up > 1 or (up = 1 and low = 0)").isEmpty()
+
+
 def _large_star(edges: DataFrame) -> DataFrame:
     """Links each larger neighbour of a node to the smallest one around that node."""
     both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).union(edges.select("b", "a"))

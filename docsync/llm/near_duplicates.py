@@ -32,6 +32,8 @@ GROUPS, COARSE = 512, 64
 SMALL_SET = 64
 #: Members of a cell that are compared at once.
 LEAF = 512
+#: Cells with more members get a second pivot before all their members are compared.
+CROWD = 32
 
 
 def _size_bounds() -> np.ndarray:
@@ -132,9 +134,10 @@ def link_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_c
     texts = stored(_texts(source, nodes, cells), "texts")
     links = _verified(texts, _bounded(nodes, cells.where("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct(), percent), size, percent)
     parts = stored(connected_components(links), "components")
-    # What a pivot has not joined is compared with all members of its cells.
-    more = _verified(texts, _cell_pairs(nodes, cells, parts, percent), size, percent)
-    parts = stored(connected_components(links.union(more)), "components")
+    # A group that its pivots have missed would link all to all below; other pivots join it first.
+    parts = _joined(parts, _verified(texts, _bounded(nodes, _second_pivots(cells, parts), percent), size, percent))
+    # What no pivot has joined is compared with all members of its cells.
+    parts = _joined(parts, _verified(texts, _cell_pairs(nodes, cells, parts, percent), size, percent))
 
     ids = nodes.select("node", "id").join(parts, "node", "left")
     least = stored(ids.where("component is not null").groupBy("component").agg(F.min("id").alias("least")), "least")
@@ -168,13 +171,34 @@ def _bounded(nodes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     return both.mapInPandas(run, "a long, b long")
 
 
+def _joined(parts: DataFrame, links: DataFrame) -> DataFrame:
+    """The components ``parts`` as ``links`` join them."""
+    return stored(connected_components(parts.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links)), "components")
+
+
+def _with_components(cells: DataFrame, parts: DataFrame) -> DataFrame:
+    return cells.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
+def _second_pivots(cells: DataFrame, parts: DataFrame) -> DataFrame:
+    """Pairs of a pivot and each member of its cell in another component, for crowded cells.
+
+    Each cell draws its own pivot, so a group that meets in many cells is soon hit in one.
+    """
+    known = _with_components(cells.where(F.col("members") > CROWD), parts)
+    drawn = F.min(F.struct(F.xxhash64("key", "node"), "node", "component"))
+    mixed = known.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), drawn.alias("drawn")).where("low <> high")
+    pairs = known.join(stored(mixed.select("key", "drawn"), "drawn"), "key").where("component <> drawn.component")
+    return pairs.select(F.least("node", "drawn.node").alias("a"), F.greatest("node", "drawn.node").alias("b")).distinct()
+
+
 def _cell_pairs(nodes: DataFrame, cells: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
     """Pairs within cells that are in different components and may link.
 
     A cell is cut into leaves of about ``LEAF`` members, and each pair of leaves is a unit of
     its own, so that a large cell spreads over many tasks.  Only surviving pairs leave a task.
     """
-    known = cells.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    known = _with_components(cells, parts)
     mixed = known.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
     mixed = stored(mixed, "mixed")
     leaves = F.ceil(F.col("members") / LEAF).cast("int")

@@ -57,6 +57,17 @@ def test_near_duplicates_agree_with_all_pairs(table, prose):
         assert got == brute_components(rows, size, percent)
 
 
+def test_families_of_near_copies_that_share_most_of_a_text(table, prose):
+    rows = []
+    for family in range(4):  # too different from each other to link, but alike in many cells
+        words = (prose(1, 300) + " " + prose(family + 2, 80)).split()
+        for copy in range(20):
+            rows.append((len(rows), " ".join([*words[:-1], f"copy{copy}"])))
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in link_near_duplicates(table(rows)).collect()}
+    assert got == brute_components(rows, 5, 80)
+    assert len({component for _, component in got.values()}) == 4
+
+
 def test_near_duplicates_with_odd_rows(table, prose):
     text = prose(1, 60)
     docs = table([(5, text), (5, text), (None, text), (3, text + " end"), (9, None)])
