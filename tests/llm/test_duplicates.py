@@ -93,6 +93,17 @@ def test_shared_passages_are_found_at_their_place(table, prose):
     assert find_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_a_text_with_parts_of_a_passage_does_not_hide_it(table, prose):
+    rows = []
+    for k in range(12):
+        words = prose(f"shared {k}", 50).split()
+        parts = f"{' '.join(words[:30])} {prose(f'gap {k}', 30)} {' '.join(words[20:])}"
+        for i, x in enumerate((" ".join(words), " ".join(words), parts)):
+            rows.append((10 * k + i, f"{prose(f'before {k} {i}', 60)} {x} {prose(f'after {k} {i}', 60)}"))
+    found = find_repeated_passages(table(rows)).where("start <= 60 and `end` >= 110").collect()
+    assert {frozenset((r.doc_id, r.source_id)) for r in found} >= {frozenset((10 * k, 10 * k + 1)) for k in range(12)}
+
+
 def test_later_runs_of_lines_go_and_the_first_stays(table):
     docs = table([(1, "a\nb\nc\nd"), (2, "x\nb\nc\nd\ny"), (3, "b\nc"), (4, None), (5, ""), (6, "z\nz\nz\nz\nz")])
     got = {r.doc_id: (r.text, [tuple(x) for x in r.removed]) for r in drop_repeated_lines(docs).collect()}
