@@ -1,10 +1,11 @@
-"""Runs of lines that a corpus repeats, found in a suffix array over line ids.
+"""Runs of lines that a corpus repeats, found by the names of short runs.
 
-Each line is named by a hash, and prefix doubling names longer runs: the name of ``2 k`` lines
-is made of those of their halves.  Halves lie in the same document, so doubling needs no
-shuffle.  Suffixes with the same name for their first ``min_lines`` lines form one interval of
-the suffix array, with a common prefix at least that long.  The first suffix of an interval
-stays, and the run is deleted from the others; neighbouring ones make up the maximal runs.
+Each line is named by a hash, and the name of a longer run is made of those of the two runs
+that overlap in it.  Both lie in the same document, so this needs no shuffle.  A run counts if
+it has enough lines or enough words, or is a whole text, so that long paragraphs and copies go
+and short common lines stay.
+Only the shortest runs that count are compared: the first one with a name stays, the others
+are deleted, and neighbouring ones make up the maximal runs.
 """
 
 from __future__ import annotations
@@ -14,23 +15,36 @@ from pyspark.sql import functions as F
 
 from docsync.llm.storage import stored
 
-#: Lines that must repeat together.
-MIN_LINES = 3
+#: Lines that must repeat together, or words in fewer lines.
+MIN_LINES, MIN_WORDS = 3, 50
 
 
-def run_names(lines: Column, length: int) -> Column:
-    """A hash of the ``length`` lines from each line on; the last ``length - 1`` lines have none."""
-    names, reach = F.transform(lines, lambda x: F.xxhash64(x)), 1
-    while reach < length:
-        step = min(reach, length - reach)  # the halves overlap in the last step
-        ahead = lambda a: F.slice(a, step + 1, F.greatest(F.size(a) - step, F.lit(0)))
-        names = F.transform(F.arrays_zip(F.slice(names, 1, F.greatest(F.size(names) - step, F.lit(0))).alias("a"), ahead(names).alias("b")), lambda p: F.xxhash64(p["a"], p["b"]))
-        reach += step
-    return names
+def shortest_runs(texts: DataFrame, key: list[str], min_lines: int, min_words: int) -> DataFrame:
+    """``(*key, line, length, name)`` of the runs that count, but not without their first or last line."""
+    names = texts.select(*key, F.split("text", "\n", -1).alias("lines")).select(
+        *key, F.transform("lines", lambda x: F.regexp_count(x, F.lit(r"\S+"))).alias("words"), F.transform("lines", lambda x: F.xxhash64(x)).alias("names1")
+    )
+    for n in range(1, min_lines):
+        less = F.greatest(F.size(f"names{n}") - 1, F.lit(0))
+        pairs = F.arrays_zip(F.slice(f"names{n}", 1, less).alias("a"), F.slice(f"names{n}", 2, less).alias("b"))
+        names = names.withColumn(f"names{n + 1}", F.transform(pairs, lambda p: F.xxhash64(p["a"], p["b"])))
+
+    def counts(line: Column, length: int) -> Column:
+        return F.lit(length >= min_lines) | (sum((F.get("words", line + i) for i in range(length)), F.lit(0)) >= min_words)
+
+    def runs(length: int) -> Column:
+        every = F.transform(f"names{length}", lambda name, i: F.struct(i.alias("line"), F.lit(length).alias("length"), name.alias("name")))
+        shortest = lambda i: F.lit(True) if length == 1 else ~(counts(i, length - 1) & counts(i + 1, length - 1))
+        whole = (F.size("words") == length) & F.exists("words", lambda n: n > 0)  # a short text is held against other whole texts
+        return F.filter(every, lambda x: whole | (counts(x["line"], length) & shortest(x["line"])))
+
+    return names.select(*key, F.inline(F.concat(*(runs(n + 1) for n in range(min_lines)))))
+
 
+def drop_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
+    """``docs (doc_id, text)`` without later copies of runs of ``min_lines`` lines or ``min_words`` words.
 
-def drop_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
-    """``docs (doc_id, text)`` without later copies of runs of ``min_lines`` lines or more.
+    Copies of whole texts go too, however short.
 
     Returns ``doc_id, text, n_lines, removed``, the deleted runs as numbers of their first and
     last lines, from 0.
@@ -41,17 +55,16 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFram
     """
     key = ["doc_id", "text_hash"]
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    named = texts.where(F.col("text").isNotNull()).select(*key, F.split("text", "\n", -1).alias("lines")).select(*key, run_names(F.col("lines"), min_lines).alias("names"))
-    suffixes = stored(named.select(*key, F.posexplode("names").alias("line", "name")), "suffixes")
+    runs = stored(shortest_runs(texts.where(F.col("text").isNotNull()), key, min_lines, min_words), "runs")
     place = F.struct(*key, "line")
-    intervals = suffixes.groupBy("name").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last").drop("last")
-    copies = suffixes.join(stored(intervals, "intervals"), "name").select(*key, "line", (F.col("first") == place).alias("is_first"))
+    repeated = runs.groupBy("name").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last").drop("last")
+    copies = runs.join(stored(repeated, "repeated"), "name").select(*key, F.struct("line", "length").alias("run"), (F.col("first") == place).alias("is_first"))
     covered = (
         copies.distinct()
         .groupBy(*key)
-        .agg(F.collect_list(F.when(~F.col("is_first"), F.col("line"))).alias("later"), F.collect_list(F.when(F.col("is_first"), F.col("line"))).alias("first"))
+        .agg(F.collect_list(F.when(~F.col("is_first"), F.col("run"))).alias("later"), F.collect_list(F.when(F.col("is_first"), F.col("run"))).alias("first"))
     )
-    spread = lambda starts: F.array_distinct(F.flatten(F.transform(starts, lambda i: F.sequence(i, i + min_lines - 1))))
+    spread = lambda found: F.array_distinct(F.flatten(F.transform(found, lambda x: F.sequence(x["line"], x["line"] + x["length"] - 1))))
     gone = covered.select(*key, F.array_sort(F.array_except(spread("later"), spread("first"))).alias("gone")).where(F.size("gone") > 0)
     beside = lambda by: F.array_except("gone", F.transform("gone", lambda i: i + by))  # lines without such a neighbour
     removed = stored(gone.select(*key, F.arrays_zip(beside(1).alias("first"), beside(-1).alias("last")).alias("removed")), "removed")

@@ -109,3 +109,10 @@ def test_later_runs_of_lines_go_and_the_first_stays(table):
     got = {r.doc_id: (r.text, [tuple(x) for x in r.removed]) for r in drop_repeated_lines(docs).collect()}
     assert got == {1: ("a\nb\nc\nd", []), 2: ("x\ny", [(1, 3)]), 3: ("b\nc", []), 4: (None, []), 5: ("", []), 6: ("z\nz\nz", [(3, 4)])}
     assert drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_long_lines_go_even_if_few_repeat_together(table, prose):
+    long, half, other = prose("long", 60), prose("half", 30), prose("other", 30)
+    docs = table([(1, f"a\n{long}\nb"), (2, f"Menu\n{long}\nc"), (3, long), (4, f"{half}\n{other}\nd"), (5, f"Menu\ne\n{half}\n{other}"), (6, f"{half}\nf"), (7, "Menu\ng"), (8, "Menu\ng"), (9, "")])
+    got = {r.doc_id: r.text for r in drop_repeated_lines(docs).collect()}
+    assert got == {1: f"a\n{long}\nb", 2: "Menu\nc", 3: "", 4: f"{half}\n{other}\nd", 5: "Menu\ne", 6: f"{half}\nf", 7: "Menu\ng", 8: "", 9: ""}
