@@ -12,6 +12,7 @@ Everything here is a JVM-side expression; nothing calls into Python.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -34,11 +35,7 @@ def text(v: Column) -> Column:
 
 def canonical(raw: Column) -> Column:
     """Canonical spelling of JSON text; NULL when it does not parse."""
-    return F.to_json(F.try_parse_json(raw))
-
-
-def json_null() -> Column:
-    return F.parse_json(F.lit("null"))
+    return _let(F.to_json(F.try_parse_json(raw)), by_code_point)
 
 
 def as_object(v: Column) -> Column:
@@ -77,11 +74,6 @@ def object_of(members: Column) -> Column:
     return F.to_variant_object(members)
 
 
-def single_member(name: str, value: Column) -> Column:
-    """The variant object ``{name: value}``."""
-    return F.to_variant_object(F.create_map(F.lit(name), value))
-
-
 def _entries_map(entries: list[tuple[str, Column]]) -> Column:
     """Map from (name, variant-or-NULL) pairs, leaving out the NULL ones."""
     structs = [F.struct(F.lit(k).alias("key"), v.cast("variant").alias("value")) for k, v in entries]
@@ -121,43 +113,56 @@ def merge_patch(target: Column, patch) -> Column:
     return object_of(F.map_concat(kept, _entries_map(entries)))
 
 
-def drop_member(target: Column, path: list[str]) -> Column:
-    """Remove one nested member, creating the parent objects as ``{}`` where missing.
+# ---------------------------------------------------------------------------
+# Canonical text put together from its parts: nothing is built as a variant only to be printed.
+# ---------------------------------------------------------------------------
+
+
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often it is used there."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
 
-    This is the merge patch ``{p0: {p1: ... {pn: null}}}``.
-    """
-    patch = None
-    for name in reversed(path):
-        patch = {name: patch}
-    return merge_patch(target, patch)
 
+def _members(v: Column) -> Column:
+    """The members of a JSON object as ``array<struct<key, value>>``, empty when ``v`` is not an object."""
+    return F.map_entries(F.coalesce(as_object(v), empty_object_map()))
 
-# ---------------------------------------------------------------------------
-# Unordered arrays.
-# ---------------------------------------------------------------------------
+
+def _object_text(members: Column, value_text: Callable[[Column, Column], Column] = lambda _name, v: F.to_json(v)) -> Column:
+    """The text of an object with these members, whose values are spelled by ``value_text(name, value)``."""
+    spelled = F.transform(members, lambda m: F.struct(m["key"].alias("name"), value_text(m["key"], m["value"]).alias("text")))
+    return _join_members(spelled)
 
 
-def sort_elements(array_value: Column, key: str) -> Column:
-    """Sort a JSON array of objects by the JSON text of member ``key``.
+def _join_members(spelled: Column) -> Column:
+    pairs = F.transform(F.array_sort(spelled), lambda m: F.concat(F.to_json(m["name"].cast("variant")), F.lit(":"), m["text"]))
+    return F.concat(F.lit("{"), F.array_join(pairs, ","), F.lit("}"))
+
+
+def by_code_point(canonical_text: Column) -> Column:
+    """Canonical text with the members of all objects in code-point order.
+
+    Spark orders names by UTF-16 units, which puts characters beyond U+FFFF before U+E000 to U+FFFF.
+    Only texts with such characters are spelled again, the latter led by a sign that sorts first.
+    """
+    lead = "\ud7ff"
+    led = F.regexp_replace(canonical_text, f"([{lead}\ue000-\uffff])", f"{lead}$1")
+    return F.when(canonical_text.rlike(r"[\x{10000}-\x{10FFFF}]"), F.regexp_replace(F.to_json(F.try_parse_json(led)), f"(?s){lead}(.)", "$1")).otherwise(canonical_text)
+
+
+def sorted_array_text(array_value: Column, key: str) -> Column:
+    """The text of a JSON array of objects, sorted by the JSON text of member ``key``.
 
     Keys compare as text in code-point order, quotes included, so ``"a b"`` precedes
     ``"a"`` and ``10`` precedes ``9``.  Elements without the member go last; ties go by
     the element's canonical text, and repeated elements are kept.  Arrays with fewer
-    than two elements and non-arrays come back unchanged.
+    than two elements and non-arrays keep their order.
     """
-    arr = as_array(array_value)
-    keyed = F.transform(
-        arr,
-        lambda e: F.struct(
-            get(e, f"$.{key}").isNull().alias("missing"),
-            F.to_json(get(e, f"$.{key}")).alias("k"),
-            F.to_json(e).alias("t"),
-        ),
+    keyed = lambda elements: F.transform(
+        elements, lambda e: F.struct(get(e, f"$.{key}").isNull().alias("missing"), F.to_json(get(e, f"$.{key}")).alias("k"), F.to_json(e).alias("t"))
     )
-    # The sorted texts make up the new array: looking elements up again would cast the whole
-    # array once for each of them.
-    text = F.concat(F.lit("["), F.array_join(F.transform(F.array_sort(keyed), lambda s: s["t"]), ","), F.lit("]"))
-    return F.when(arr.isNull() | (F.size(arr) < 2), array_value).otherwise(F.parse_json(text))
+    join = lambda elements: F.concat(F.lit("["), F.array_join(F.transform(F.array_sort(keyed(elements)), lambda e: e["t"]), ","), F.lit("]"))
+    return _let(as_array(array_value), lambda elements: F.when(F.size(elements) >= 2, join(elements)).otherwise(F.to_json(array_value)))
 
 
 def array_keys_text(array_value: Column, key: str) -> Column:
@@ -175,45 +180,27 @@ def document_key(doc: Column, spec: SnapshotSpec) -> Column:
     return get_text(doc, spec.key_path)
 
 
-def core_object(doc: Column, spec: SnapshotSpec) -> Column:
+def core_text(doc: Column, spec: SnapshotSpec) -> Column:
     """The document without its derived section; everything else untouched."""
-    return object_of(_without(F.coalesce(as_object(doc), empty_object_map()), [spec.section]))
-
-
-def _normalize_module(module: Column, spec: SnapshotSpec, sort_arrays: bool, replace: dict | None = None, name: str = "") -> Column:
-    members = as_object(module)
-    kept = F.map_filter(members, lambda _k, x: ~F.is_variant_null(x))
-    if replace is not None:
-
-        def swap(k, x):
-            out = x
-            for array, _key in spec.array_keys:
-                sorted_text = replace.get(f"{name}.{array}")
-                if sorted_text is not None:
-                    out = F.when(k == F.lit(array), F.coalesce(F.try_parse_json(sorted_text), x)).otherwise(out)
-            return out
-
-        kept = F.transform_values(kept, swap)
-    elif sort_arrays:
-
-        def fix(k, x):
-            out = x
-            for array, key in spec.array_keys:
-                out = F.when(k == F.lit(array), sort_elements(x, key)).otherwise(out)
-            return out
-
-        kept = F.transform_values(kept, fix)
-    return (
-        F.when(module.isNull() | F.is_variant_null(module), F.lit(None).cast("variant"))
-        .when(members.isNull(), module)
-        .otherwise(object_of(kept))
-    )
+    return _let(_object_text(F.filter(_members(doc), lambda m: m["key"] != F.lit(spec.section))), by_code_point)
+
+
+def _module_text(name: str, module: Column, spec: SnapshotSpec, sort_arrays: bool, replace: dict[str, Column]) -> Column:
+    def value_text(member: Column, value: Column) -> Column:
+        out = F.to_json(value)
+        for array, key in spec.array_keys:
+            if f"{name}.{array}" in replace:
+                out = F.when(member == F.lit(array), F.coalesce(replace[f"{name}.{array}"], F.to_json(value))).otherwise(out)
+            elif sort_arrays:
+                out = F.when(member == F.lit(array), sorted_array_text(value, key)).otherwise(out)
+        return out
 
+    kept = F.filter(_members(module), lambda m: ~F.is_variant_null(m["value"]))
+    return F.when(as_object(module).isNull(), F.to_json(module)).otherwise(_object_text(kept, value_text))
 
-def derived_section(
-    doc: Column, spec: SnapshotSpec, normalize: bool = True, sort_arrays: bool = True, replace: dict | None = None
-) -> Column:
-    """The derived section (variant object) without the version stamp.
+
+def section_text(doc: Column, spec: SnapshotSpec, normalize: bool = True, sort_arrays: bool = True, replace: dict[str, Column] | None = None) -> Column:
+    """The derived section without the version stamp.
 
     ``miscInfoModule`` stays, as ``{}`` when it held only the stamp or was missing.  With
     ``normalize``, each browse module loses its null direct members (a null module is
@@ -221,26 +208,31 @@ def derived_section(
     maps ``'<module>.<array>'`` to a column of already sorted array text used instead
     of sorting in place (the original array stays where that column is NULL).
     """
-    members = F.coalesce(as_object(get(doc, f"$.{spec.section}")), empty_object_map())
-    misc = F.coalesce(F.try_element_at(members, F.lit(spec.misc_module)), F.lit(None).cast("variant"))
-    misc_members = _without(F.coalesce(as_object(misc), empty_object_map()), [spec.version_member])
-    special = [spec.misc_module] + (list(spec.browse_modules) if normalize else [])
-    entries = [(spec.misc_module, object_of(misc_members))]
-    if normalize:
-        for m in spec.browse_modules:
-            entries.append((m, _normalize_module(F.try_element_at(members, F.lit(m)), spec, sort_arrays, replace, m)))
-    return object_of(F.map_concat(_without(members, special), _entries_map(entries)))
+    modules = spec.browse_modules if normalize else ()
+
+    def value_text(name: Column, value: Column) -> Column:
+        out = F.to_json(value)
+        for m in modules:
+            out = F.when(name == F.lit(m), _module_text(m, value, spec, sort_arrays and replace is None, replace or {})).otherwise(out)
+        unstamped = F.filter(_members(value), lambda m: m["key"] != F.lit(spec.version_member))
+        return F.when(name == F.lit(spec.misc_module), _object_text(unstamped)).otherwise(out)
+
+    members = F.filter(_members(get(doc, f"$.{spec.section}")), lambda m: ~(m["key"].isin(*modules) & F.is_variant_null(m["value"])) if modules else F.lit(True))
+    spelled = F.transform(members, lambda m: F.struct(m["key"].alias("name"), value_text(m["key"], m["value"]).alias("text")))
+    empty_misc = F.struct(F.lit(spec.misc_module).alias("name"), F.lit("{}").alias("text"))
+    complete = _let(spelled, lambda s: F.when(F.exists(s, lambda m: m["name"] == F.lit(spec.misc_module)), s).otherwise(F.array_append(s, empty_misc)))
+    return _let(_join_members(complete), by_code_point)
 
 
-def derived_component(doc: Column, spec: SnapshotSpec, sort_arrays: bool = True, replace: dict | None = None) -> Column:
-    """``{"derivedSection": D}`` with D normalized, as a variant."""
-    return single_member(spec.section, derived_section(doc, spec, normalize=True, sort_arrays=sort_arrays, replace=replace))
+def derived_text(doc: Column, spec: SnapshotSpec, sort_arrays: bool = True, replace: dict[str, Column] | None = None) -> Column:
+    """``{"derivedSection": D}`` with D normalized."""
+    return F.concat(F.lit(f"{{{json.dumps(spec.section)}:"), section_text(doc, spec, True, sort_arrays, replace), F.lit("}"))
 
 
-def version_envelope(doc: Column, spec: SnapshotSpec) -> Column:
+def envelope_text(doc: Column, spec: SnapshotSpec) -> Column:
     """``{"derivedSection":{"miscInfoModule":{"versionHolder":V}}}``, V JSON null when absent."""
-    stamp = F.coalesce(get(doc, spec.version_path), json_null())
-    return single_member(spec.section, single_member(spec.misc_module, single_member(spec.version_member, stamp)))
+    names = "".join(f"{{{json.dumps(name)}:" for name in (spec.section, spec.misc_module, spec.version_member))
+    return F.concat(F.lit(names), F.coalesce(F.to_json(get(doc, spec.version_path)), F.lit("null")), F.lit("}}}"))
 
 
 def version_stamp(doc: Column, spec: SnapshotSpec) -> Column:

@@ -24,7 +24,7 @@ from docsync.operators import reports as R
 from docsync.operators import summary as SU
 from docsync.plans import diff as PD
 from docsync.plans import sync as PS
-from docsync.session import distinct_rows, new_work_dir
+from docsync.session import new_work_dir, spread
 from docsync.sources import export as EX
 from docsync.sources import tables as io
 from docsync.spec import DEFAULT_SPEC
@@ -45,7 +45,7 @@ def _keyed(spark, folder, distinct: bool = True) -> DataFrame:
     """``source_file, nct_id, study_record`` of the export's JSON documents."""
     m = _members(spark, folder)
     docs = EX.export_documents(m) if distinct else m.filter(EX.is_document())
-    return D.with_key(docs, SPEC)
+    return D.with_key(spread(docs.select("member_path", "content"), m), SPEC)
 
 
 def _stored(spark, folder):
@@ -451,7 +451,7 @@ def approx_change_rate(spark, folder):
 
 def _snapshot_path(spark, folder, name) -> str:
     path = f"{new_work_dir(spark, name)}/snapshot"
-    PD.build_snapshot(_keyed(spark, folder), path, SPEC)
+    PD.build_snapshot(_keyed(spark, folder, distinct=False), path, SPEC)
     return path
 
 

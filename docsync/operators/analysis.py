@@ -166,11 +166,11 @@ def noise_suppressed_keys(keyed: DataFrame, derived: DataFrame, spec: SnapshotSp
     reordered = F.lit(0)
     for m, a, key in spec.array_paths:
         x = J.get(doc, f"$.{spec.section}.{m}.{a}")
-        reordered = reordered + F.when(J.text(J.sort_elements(x, key)) != J.text(x), 1).otherwise(0)
+        reordered = reordered + F.when(J.sorted_array_text(x, key) != J.text(x), 1).otherwise(0)
     src = d.select(
         k,
-        F.md5(J.text(J.derived_component(doc, spec))).alias("n"),
-        F.md5(J.text(J.derived_component(doc, spec, sort_arrays=False))).alias("r"),
+        F.md5(J.derived_text(doc, spec)).alias("n"),
+        F.md5(J.derived_text(doc, spec, sort_arrays=False)).alias("r"),
         reordered.cast("int").alias("reordered_arrays"),
     ).dropDuplicates([k])
     stored = _once(derived, spec.derived_col, spec).select(k, F.md5(J.canonical(F.col(spec.derived_col))).alias("t"))
@@ -184,7 +184,7 @@ def array_order_audit(arrays: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC) -> D
     sorted_text = None
     for array, key in spec.array_keys:
         cond = F.col("array_path").endswith(f".{array}")
-        s = J.text(J.sort_elements(v, key))
+        s = J.sorted_array_text(v, key)
         sorted_text = F.when(cond, s) if sorted_text is None else sorted_text.when(cond, s)
     rows = arrays.select("array_path", (sorted_text != J.text(v)).alias("out_of_order"))
     return rows.groupBy("array_path").agg(

@@ -83,5 +83,4 @@ def attach_sorted_arrays(keyed: DataFrame, pivoted: DataFrame, spec: SnapshotSpe
     names = {p: PIVOT_NAMES.get(p, p.replace(".", "_")) for p in paths}
     joined = parsed(keyed).join(pivoted, spec.key_col, "left")
     replace = {p: F.col(names[p]) for p in paths}
-    derived = J.derived_component(F.col(DOC), spec, replace=replace)
-    return joined.select(spec.key_col, J.text(derived).alias(spec.derived_col))
+    return joined.select(spec.key_col, J.derived_text(F.col(DOC), spec, replace=replace).alias(spec.derived_col))

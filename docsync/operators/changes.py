@@ -79,7 +79,8 @@ def key_profile(source: DataFrame | None, core: DataFrame, derived: DataFrame, s
     ``core`` and ``derived`` are the stored tables.  Output columns: ``n_source``,
     ``n_core``, ``n_derived`` (row counts), ``doc_min``/``doc_max`` (equal unless two
     different documents share the key), the source hashes ``s_core``/``s_derived`` and
-    the stored hashes ``t_core``/``t_derived``.
+    the stored hashes ``t_core``/``t_derived``.  These are of the texts as stored, which are
+    not parsed here; see :func:`respelled`.
     """
     k = spec.key_col
     none = F.lit(None).cast("string")
@@ -95,13 +96,13 @@ def key_profile(source: DataFrame | None, core: DataFrame, derived: DataFrame, s
             )
         )
     parts.append(
-        hash_component(core, spec.core_col, spec).select(
+        hash_component(core, spec.core_col, spec, canonical=False).select(
             k, F.lit(0).alias("src"), F.lit(1).alias("cor"), F.lit(0).alias("der"), none.alias("doc"),
             none.alias("s_core"), none.alias("s_derived"), F.col(f"{spec.core_col}_hash").alias("t_core"), none.alias("t_derived"),
         )
     )
     parts.append(
-        hash_component(derived, spec.derived_col, spec).select(
+        hash_component(derived, spec.derived_col, spec, canonical=False).select(
             k, F.lit(0).alias("src"), F.lit(0).alias("cor"), F.lit(1).alias("der"), none.alias("doc"),
             none.alias("s_core"), none.alias("s_derived"), none.alias("t_core"), F.col(f"{spec.derived_col}_hash").alias("t_derived"),
         )
@@ -122,6 +123,27 @@ def key_profile(source: DataFrame | None, core: DataFrame, derived: DataFrame, s
     )
 
 
+def differs(component: str) -> Column:
+    """Over a key profile row: source and table both hold ``core`` or ``derived``, with unequal hashes."""
+    return (F.col("n_source") > 0) & (F.col(f"n_{component}") > 0) & ~F.col(f"s_{component}").eqNullSafe(F.col(f"t_{component}"))
+
+
+def respelled(profile: DataFrame, core: DataFrame, derived: DataFrame, rows: int, spec: SnapshotSpec = DEFAULT_SPEC) -> DataFrame:
+    """The profile with canonical hashes of the stored texts that differ from the source.
+
+    Such a text may only be spelled otherwise (member order, spacing, escapes).  Equal hashes need
+    no second look, so unchanged texts in canonical spelling are never parsed.  ``rows`` is the
+    number of keys with a difference.
+    """
+    k = spec.key_col
+    for table, col, component in ((core, spec.core_col, "core"), (derived, spec.derived_col, "derived")):
+        unequal = maybe_broadcast(profile.sparkSession, profile.filter(differs(component)).select(k), rows)
+        again = hash_component(table.select(k, col).join(unequal, k, "left_semi"), col, spec).withColumnRenamed(f"{col}_hash", "again")
+        again = maybe_broadcast(profile.sparkSession, again, rows)
+        profile = profile.join(again, k, "left").withColumn(f"t_{component}", F.coalesce("again", f"t_{component}")).drop("again")
+    return profile
+
+
 def problem_expr(spec: SnapshotSpec = DEFAULT_SPEC) -> Column:
     """Over a key profile row: the problem its key has, or NULL."""
     k = F.col(spec.key_col)
@@ -165,7 +187,8 @@ def classify(profile: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC) -> DataFrame
     ``in_source, in_core, in_derived`` tell where the key is.  For a source key:
     ``INSERT`` when no table holds it, ``UPDATE`` when a component differs from its
     stored hash or its table lacks the key, else NULL (no change).  For a stored key
-    absent from the source: ``DELETE`` listing the tables that hold it.
+    absent from the source: ``DELETE`` listing the tables that hold it.  ``document_hash`` leads
+    to the source document.
     """
     in_source = F.col("n_source") > 0
     in_core = F.col("n_core") > 0
@@ -185,6 +208,7 @@ def classify(profile: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC) -> DataFrame
             in_derived.alias("in_derived"),
             core_changed.alias("core_changed"),
             derived_changed.alias("derived_changed"),
+            F.col("doc_min").alias("document_hash"),
         )
         .withColumn("operation_type", op)
         .withColumn("columns_to_update", _listed(F.col("core_changed"), F.col("derived_changed"), spec))
@@ -207,38 +231,36 @@ def combine_targets(core: DataFrame, derived: DataFrame, spec: SnapshotSpec = DE
 
 def upserts_from(
     classified: DataFrame,
-    split: DataFrame,
+    keyed: DataFrame,
     spec: SnapshotSpec = DEFAULT_SPEC,
     changed_rows: int | None = None,
     dedupe: bool = True,
-    all_inserts: bool = False,
 ) -> DataFrame:
-    """The upsert rows with all three components, joined back from the split texts.
+    """The upsert rows with all three components, cut from the source documents that changed.
 
-    ``changed_rows`` (the counted number of upserts) lets the small side be broadcast
-    so the split is never shuffled; past the threshold it is a shuffle join.  With
-    ``all_inserts`` (both stored tables empty) every source row is an insert and no
-    join is needed at all.  ``dedupe`` removes copies of one document listed twice;
-    without copies it is skipped, and with it the rows are never shuffled again.
+    Documents are found by the hash of their text, so unchanged ones are neither parsed nor
+    moved.  ``changed_rows`` (at least the number of upserts) lets their list be broadcast;
+    past the threshold it is a shuffle join.  ``dedupe`` removes copies of one document.
     """
     k = spec.key_col
-    if all_inserts:
-        rows = split.filter(F.col(k).isNotNull()).select(
-            k, spec.core_col, spec.derived_col, spec.version_col,
-            F.lit(INSERT).alias("operation_type"), F.lit(True).alias("core_changed"), F.lit(True).alias("derived_changed"),
-            F.array(F.lit(spec.core_col), F.lit(spec.derived_col)).alias("columns_to_update"),
-        )
-        return rows.dropDuplicates([k]) if dedupe else rows
     changed = classified.filter(F.col("operation_type").isin(INSERT, UPDATE)).select(
-        k, "operation_type", "core_changed", "derived_changed", "columns_to_update"
+        k, "document_hash", "operation_type", "core_changed", "derived_changed", "columns_to_update"
     )
     if changed_rows is not None:
-        changed = maybe_broadcast(split.sparkSession, changed, changed_rows, KEY_ROW_BYTES)
-    texts = split.select(k, spec.core_col, spec.derived_col, spec.version_col)
-    joined = texts.join(changed, k, "inner")
+        changed = maybe_broadcast(keyed.sparkSession, changed, changed_rows, 2 * KEY_ROW_BYTES)
+    texts = keyed.select(F.md5("study_record").alias("document_hash"), "study_record")
+    found = texts.join(changed, "document_hash")
     if dedupe:
-        joined = joined.dropDuplicates([k])
-    return joined.select(*[f.name for f in upsert_schema(spec).fields])
+        found = found.dropDuplicates(["document_hash"])
+    doc = F.col("__doc")
+    parsed = found.withColumn("__doc", J.parse(F.col("study_record")))
+    return parsed.select(
+        k,
+        J.core_text(doc, spec).alias(spec.core_col),
+        J.derived_text(doc, spec).alias(spec.derived_col),
+        J.envelope_text(doc, spec).alias(spec.version_col),
+        "operation_type", "core_changed", "derived_changed", "columns_to_update",
+    )
 
 
 def deletions_from(classified: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC) -> DataFrame:

@@ -39,49 +39,61 @@ def with_bucket(keyed: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC) -> DataFram
 
 def core_component(keyed: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC) -> DataFrame:
     d = parsed(keyed)
-    return d.select(spec.key_col, J.text(J.core_object(F.col(DOC), spec)).alias(spec.core_col))
+    return d.select(spec.key_col, J.core_text(F.col(DOC), spec).alias(spec.core_col))
 
 
 def drop_volatile(keyed: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC) -> DataFrame:
     d = parsed(keyed)
-    section = J.derived_section(F.col(DOC), spec, normalize=False)
-    return d.select(spec.key_col, J.text(section).alias("derived_section"))
+    return d.select(spec.key_col, J.section_text(F.col(DOC), spec, normalize=False).alias("derived_section"))
 
 
 def normalize_derived(keyed: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC, sort_arrays: bool = True) -> DataFrame:
     d = parsed(keyed)
-    return d.select(spec.key_col, J.text(J.derived_component(F.col(DOC), spec, sort_arrays)).alias(spec.derived_col))
+    return d.select(spec.key_col, J.derived_text(F.col(DOC), spec, sort_arrays).alias(spec.derived_col))
 
 
 def version_envelope(keyed: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC) -> DataFrame:
     d = parsed(keyed)
-    return d.select(spec.key_col, J.text(J.version_envelope(F.col(DOC), spec)).alias(spec.version_col))
+    return d.select(spec.key_col, J.envelope_text(F.col(DOC), spec).alias(spec.version_col))
+
+
+def fingerprints(keyed: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC, also: tuple[str, ...] = ()) -> DataFrame:
+    """What a comparison needs to know of each document, without its texts.
+
+    The columns ``also``, the key, ``is_document`` (exactly one JSON object), ``document_hash`` (of
+    the text as it is), ``core_hash`` and ``derived_hash`` (of the canonical components), the
+    version component and its stamp.
+    """
+    d, doc = parsed(keyed), F.col(DOC)
+    return d.select(
+        *also,
+        spec.key_col,
+        J.is_single_object(F.col("study_record"), doc).alias("is_document"),
+        F.md5("study_record").alias("document_hash"),
+        F.md5(J.core_text(doc, spec)).alias("core_hash"),
+        F.md5(J.derived_text(doc, spec)).alias("derived_hash"),
+        J.envelope_text(doc, spec).alias(spec.version_col),
+        J.version_stamp(doc, spec).alias("version_stamp"),
+    )
 
 
 def split_columns(spec: SnapshotSpec = DEFAULT_SPEC) -> list[str]:
     return [spec.key_col, spec.core_col, spec.derived_col, spec.version_col, "core_hash", "derived_hash", "version_hash"]
 
 
-def split_components(keyed: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC, extra: bool = False) -> DataFrame:
-    """Key, the three canonical components and the MD5 of each.
-
-    With ``extra``, also ``document_hash`` (MD5 of the original text, to tell copies of
-    one document from different documents under one key) and ``version_stamp`` (the
-    stamp as text, for the version gate).
-    """
+def split_components(keyed: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC) -> DataFrame:
+    """Key, the three canonical components and the MD5 of each."""
     d = parsed(keyed)
     doc = F.col(DOC)
     texts = d.select(
         spec.key_col,
-        J.text(J.core_object(doc, spec)).alias(spec.core_col),
-        J.text(J.derived_component(doc, spec)).alias(spec.derived_col),
-        J.text(J.version_envelope(doc, spec)).alias(spec.version_col),
-        *([F.md5("study_record").alias("document_hash"), J.version_stamp(doc, spec).alias("version_stamp")] if extra else []),
+        J.core_text(doc, spec).alias(spec.core_col),
+        J.derived_text(doc, spec).alias(spec.derived_col),
+        J.envelope_text(doc, spec).alias(spec.version_col),
     )
-    out = texts.select(
+    return texts.select(
         "*",
         F.md5(spec.core_col).alias("core_hash"),
         F.md5(spec.derived_col).alias("derived_hash"),
         F.md5(spec.version_col).alias("version_hash"),
     )
-    return out

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from docsync.operators import changes as C
 from docsync.operators import documents as D
+from docsync.session import new_work_dir
 from docsync.sources.export import is_document
 from docsync.spec import DEFAULT_SPEC, SnapshotSpec
 
@@ -17,10 +18,11 @@ def change_rate(members: DataFrame, core: DataFrame, derived: DataFrame, spec: S
     All keys are compared, by hashes alone: a sample would miss most changes when few
     documents changed.
     """
-    k = spec.key_col
-    split = D.split_components(D.with_key(members.filter(is_document()), spec), spec, extra=True)
-    profile = C.key_profile(split.select(k, "document_hash", "core_hash", "derived_hash"), core, derived, spec)
-    cls = C.classify(profile, spec).filter("in_source")
+    path = new_work_dir(members.sparkSession, "profile")
+    C.key_profile(D.fingerprints(D.with_key(members.filter(is_document()), spec), spec), core, derived, spec).write.parquet(path)
+    profile = members.sparkSession.read.parquet(path)
+    different = profile.filter(C.differs("core") | C.differs("derived")).count()
+    cls = C.classify(C.respelled(profile, core, derived, different, spec), spec).filter("in_source")
     out = cls.agg(
         F.count_if(F.col("operation_type").isNotNull()).alias("u"),
         F.count(F.lit(1)).alias("n"),

@@ -1,8 +1,8 @@
 """Build a snapshot, and diff it against the stored component tables.
 
-The diff stages the split once in the work folder, so each later step reads only
-the columns it needs: the version gate reads the stamp, the key profile reads keys
-and hashes, the upsert join reads texts only for the changed keys.
+The diff stages keys, stamps and hashes in the work folder, never texts.  Gates, comparison and
+classification read only those; the texts of a component are cut once more from the documents
+that changed.
 """
 
 from __future__ import annotations
@@ -17,29 +17,31 @@ from docsync.operators import changes as C
 from docsync.operators import checks as K
 from docsync.operators import documents as D
 from docsync.operators import reports as R
+from docsync.session import distinct_rows, new_work_dir
 from docsync.sources import tables as io
 from docsync.spec import DEFAULT_SPEC, SnapshotSpec
 
 
-def snapshot_rows(keyed: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC) -> DataFrame:
-    """``nct_id, study_record, bucket``, one row per key: copies of a document that were
-    listed under other names or times have passed the key check and count once."""
-    return D.with_bucket(keyed, spec).select(spec.key_col, "study_record", "bucket").dropDuplicates([spec.key_col])
-
-
 def check_documents(keyed: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC) -> None:
     """Fail naming members that are not exactly one JSON object, then missing or repeated keys."""
-    bad = keyed.filter(~J.is_single_object(F.col("study_record"))).select(
-        F.col("source_file").alias("nct_id"), F.lit("NOT_ONE_JSON_OBJECT").alias("problem")
-    )
-    K.raise_on_rows(bad, "export members that are not one JSON object")
-    K.raise_on_rows(K.key_check(keyed, spec), "export documents with a missing or repeated key", spec.key_col)
+    k = spec.key_col
+    path = new_work_dir(keyed.sparkSession, "checks")
+    keyed.select("source_file", k, J.is_single_object(F.col("study_record")).alias("ok"), F.md5("study_record").alias("document")).write.parquet(path)
+    docs = keyed.sparkSession.read.parquet(path)
+    bad = docs.filter("not ok").select(F.col("source_file").alias(k), F.lit("NOT_ONE_JSON_OBJECT").alias("problem"))
+    K.raise_on_rows(bad, "export members that are not one JSON object", k)
+    per_key = docs.groupBy(k).agg(F.min("document").alias("first"), F.max("document").alias("last"))
+    problem = F.when(F.col(k).isNull(), "MISSING").when(F.col("first") != F.col("last"), "REPEATED")
+    K.raise_on_rows(per_key.select(k, problem.alias("problem")).filter("problem is not null"), "export documents with a missing or repeated key", k)
 
 
 def build_snapshot(keyed: DataFrame, path: str, spec: SnapshotSpec = DEFAULT_SPEC) -> None:
-    """Export documents to a bucketed, key-sorted Parquet snapshot at ``path``."""
+    """Export documents to a bucketed, key-sorted Parquet snapshot at ``path``.
+
+    Copies of a document that were listed under other names or times count once.
+    """
     check_documents(keyed, spec)
-    io.write_snapshot(snapshot_rows(keyed, spec), path, spec)
+    io.write_snapshot(D.with_bucket(distinct_rows(keyed, ["study_record"]), spec), path, spec)
 
 
 @dataclass
@@ -68,47 +70,38 @@ def diff_snapshot(
     missing or carried by different documents, or is null or repeated in a table.
     """
     k = spec.key_col
-    split_path = f"{work_dir}/split"
-    _split_with_validity(keyed.select("source_file", k, "study_record"), spec).write.mode("errorifexists").parquet(split_path)
-    split = spark.read.parquet(split_path)
-
-    # One pass over the staged split answers both gates; names are fetched only on failure.
-    gate = split.agg(
-        F.count_if(~F.col("__ok")).alias("bad"),
-        F.count_distinct("version_stamp").cast("bigint").alias("distinct_versions"),
-        F.min("version_stamp").alias("version_holder"),
-    ).first()
+    prints_path, profile_path, changes_path = (f"{work_dir}/{name}" for name in ("fingerprints", "profile", "changes"))
+    D.fingerprints(keyed, spec, also=("source_file",)).write.mode("errorifexists").parquet(prints_path)
+    prints = spark.read.parquet(prints_path)
+    C.key_profile(prints, core, derived, spec).write.parquet(profile_path)
+    profile = spark.read.parquet(profile_path)
+
+    # One look at the skinny tables answers all gates; names are fetched only on failure.
+    in_source = F.col("n_source") > 0
+    keys = profile.agg(
+        F.count_if(C.problem_expr(spec).isNotNull()).alias("problems"),
+        F.count_if(in_source & ((F.col("n_core") == 0) | (F.col("n_derived") == 0))).alias("absent"),
+        F.count_if(C.differs("core") | C.differs("derived")).alias("different"),
+        F.count_if(F.col("n_source") > 1).alias("copies"),
+    )
+    gate = prints.agg(
+        F.count_if(~F.col("is_document")).alias("bad"),
+        F.count_distinct("version_stamp").cast("bigint").alias("versions"),
+        F.min("version_stamp").alias("version"),
+    ).crossJoin(keys).first()  # one row on each side
     if gate["bad"]:
-        bad = split.filter(~F.col("__ok")).select(F.col("source_file").alias(k), F.lit("NOT_ONE_JSON_OBJECT").alias("problem"))
+        bad = prints.filter(~F.col("is_document")).select(F.col("source_file").alias(k), F.lit("NOT_ONE_JSON_OBJECT").alias("problem"))
         K.raise_on_rows(bad, "export members that are not one JSON object", k)
-    version = K.require_version(split.select("version_stamp"), counted=(gate["distinct_versions"], gate["version_holder"]))
+    version = K.require_version(prints, counted=(gate["versions"], gate["version"]))
+    if gate["problems"]:
+        K.raise_on_rows(C.key_problems(profile, spec), "keys that break the diff", k)
 
-    profile_path = f"{work_dir}/profile"
-    C.key_profile(split.select(k, "document_hash", "core_hash", "derived_hash"), core, derived, spec).write.parquet(profile_path)
-    profile = spark.read.parquet(profile_path)
-    classified = C.classify(profile, spec)
-    problems = C.key_problems(profile, spec)
-    tally = profile.select(
-        F.when(C.problem_expr(spec).isNotNull(), 1).alias("p"),
-        F.when(C.operation_expr().isin(C.INSERT, C.UPDATE), 1).alias("u"),
-        F.when(F.col("n_source") > 1, 1).alias("c"),
-        F.col("n_core"),
-        F.col("n_derived"),
-    ).agg(
-        F.count("p").alias("problems"),
-        F.count("u").alias("upserts"),
-        F.count("c").alias("copies"),
-        F.sum("n_core").alias("core_rows"),
-        F.sum("n_derived").alias("derived_rows"),
-    ).first()
-    if tally["problems"]:
-        K.raise_on_rows(problems, "keys that break the diff", k)
-    n_upserts = tally["upserts"]
-    first_load = not tally["core_rows"] and not tally["derived_rows"]
+    C.classify(C.respelled(profile, core, derived, gate["different"], spec), spec).write.parquet(changes_path)
+    classified = spark.read.parquet(changes_path)
     cs = C.ChangeSet(
-        C.upserts_from(classified, split, spec, n_upserts, dedupe=bool(tally["copies"]), all_inserts=first_load),
+        C.upserts_from(classified, keyed, spec, gate["absent"] + gate["different"], dedupe=bool(gate["copies"])),
         C.deletions_from(classified, spec),
-        C.version_metadata(split, spec),
+        C.version_metadata(prints, spec),
     )
     cs_path = f"{work_dir}/change_set"
     io.write_change_set(cs, cs_path)
@@ -117,27 +110,6 @@ def diff_snapshot(
     return DiffResult(cs_path, version, written, C.diff_rows(classified, spec), classified, reports)
 
 
-def _split_with_validity(keyed: DataFrame, spec: SnapshotSpec) -> DataFrame:
-    d = D.parsed(keyed)
-    doc = F.col(D.DOC)
-    texts = d.select(
-        "source_file",
-        spec.key_col,
-        J.is_single_object(F.col("study_record"), doc).alias("__ok"),
-        J.text(J.core_object(doc, spec)).alias(spec.core_col),
-        J.text(J.derived_component(doc, spec)).alias(spec.derived_col),
-        J.text(J.version_envelope(doc, spec)).alias(spec.version_col),
-        F.md5("study_record").alias("document_hash"),
-        J.version_stamp(doc, spec).alias("version_stamp"),
-    )
-    return texts.select(
-        "*",
-        F.md5(spec.core_col).alias("core_hash"),
-        F.md5(spec.derived_col).alias("derived_hash"),
-        F.md5(spec.version_col).alias("version_hash"),
-    )
-
-
 def diff_reports(cs: C.ChangeSet, spec: SnapshotSpec = DEFAULT_SPEC) -> dict[str, DataFrame]:
     return {
         "change_counts": R.change_counts(cs.upserts, cs.deletions, spec),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,17 +69,40 @@ def row_fingerprint(cols: list[str]):
 
 
 def distinct_rows(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """Rows identical in ``cols`` (default: all columns) kept once.
+    """One row of those that are identical in ``cols`` (default: all columns).
 
     Instead of shuffling whole rows, this finds repeated fingerprints with a skinny
-    aggregation, then removes copies only among the rows that have a repeated
-    fingerprint.
+    aggregation.  Rows of a file are told apart by their place in it, so a second read keeps
+    the first of each; rows without such a place (not read from Parquet files) are compared
+    in full, but only those whose fingerprint repeats.
     """
-    cols = list(cols or df.columns)
-    fp = "__fp"
-    tagged = df.withColumn(fp, row_fingerprint(cols))
+    fp, place = "__fp", F.struct("_metadata.file_path", "_metadata.row_index")
+    tagged = df.withColumn(fp, row_fingerprint(cols or df.columns))
+    if has_places(df):
+        tagged = tagged.withColumn("__place", place)
+        repeated = tagged.groupBy(fp).agg(F.count(F.lit(1)).alias("n"), F.min("__place").alias("__first")).filter("n > 1").drop("n")
+        return tagged.join(repeated, fp, "left").filter("__first is null or __first = __place").select(*df.columns)
     repeated = tagged.groupBy(fp).count().filter("count > 1").select(fp, F.lit(True).alias("__rep"))
     marked = tagged.join(repeated, fp, "left")
     unique = marked.filter(F.col("__rep").isNull()).drop(fp, "__rep")
     copies = marked.filter(F.col("__rep")).drop(fp, "__rep").dropDuplicates(cols)
     return unique.unionByName(copies)
+
+
+def has_places(df: DataFrame) -> bool:
+    """Whether Spark knows from which file and row each row of ``df`` was read."""
+    try:
+        df.select("_metadata.file_path", "_metadata.row_index").schema
+    except AnalysisException:
+        return False
+    return True
+
+
+def spread(df: DataFrame, source: DataFrame | None = None) -> DataFrame:
+    """``df`` on all cores, for costly work on rows that lie in a few large splits of ``source``.
+
+    ``source`` is the table that ``df`` reads (default: ``df`` itself).  Where it has a split
+    for every core, nothing moves.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df if (source or df).rdd.getNumPartitions() >= cores else df.repartition(cores)

@@ -1,5 +1,7 @@
 """Gates and helpers that must hold at any size."""
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from docsync.functions import json as J
 from docsync.operators.checks import DataGateError, raise_on_rows
 from docsync.session import broadcast_limit, distinct_rows
 from docsync.sources.sites import parse_site_files
+from docsync.spec import DEFAULT_SPEC
 
 
 def test_every_bad_key_is_named(spark):
@@ -18,7 +21,7 @@ def test_every_bad_key_is_named(spark):
 
 def test_long_arrays_sort_in_linear_time(spark):
     text = "[" + ",".join(f'{{"id":"{i * 7919 % 4000:04d}","n":{i}.50}}' for i in range(4000)) + "]"
-    row = spark.createDataFrame([(text,)], "t string").select(F.to_json(J.sort_elements(F.parse_json("t"), "id")).alias("t")).first()
+    row = spark.createDataFrame([(text,)], "t string").select(J.sorted_array_text(F.parse_json("t"), "id").alias("t")).first()
     assert row.t.startswith('[{"id":"0000"') and row.t.count("id") == 4000
 
 
@@ -39,3 +42,13 @@ def test_broadcast_threshold_has_units(spark):
 def test_a_number_beyond_bigint_is_null(spark):
     csv = "nct_id,site_name,city,country,enrollment,status,last_updated\nk,s,c,d,99999999999999999999,x,2020-01-01\n"
     assert parse_site_files(spark.createDataFrame([("f", csv)], "file_path string, content string")).first().enrollment is None
+
+
+def test_members_go_by_code_point_at_every_level(spark):
+    names = ["\ue000", "\U0001f600", "a", "\ud7ff", "\uffff"]
+    text = json.dumps({n: {m: n for m in names} for n in names})
+    want = json.dumps(json.loads(text), sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    rows = spark.createDataFrame([(text, json.dumps({"derivedSection": json.loads(text)}))], "core string, derived string")
+    got = rows.select(J.canonical(F.col("core")), J.core_text(J.parse(F.col("core")), DEFAULT_SPEC), J.derived_text(J.parse(F.col("derived")), DEFAULT_SPEC)).first()
+    assert got[0] == got[1] == want
+    assert got[2] == json.dumps({"derivedSection": json.loads(text) | {"miscInfoModule": {}}}, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
