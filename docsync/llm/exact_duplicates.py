@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +20,18 @@ class DigestIndex:
 
     def __init__(self, spark: SparkSession, path: str, id_type: str = "bigint", buckets: int | None = None):
         """Opens the index at ``path``, or makes it with so many buckets (default: the
-        session's shuffle partitions).  An existing index must be given its own number."""
+        session's shuffle partitions).  An existing index keeps the number that it was made with."""
         self.spark, self.path = spark, path
-        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        made_with = f"{path.rstrip('/')}_buckets"
+        try:
+            known = spark.read.schema("buckets int").parquet(made_with).first()
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            known = None
+        self.buckets = known.buckets if known else buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        if not known:
+            spark.createDataFrame([(self.buckets,)], "buckets int").coalesce(1).write.mode("append").parquet(made_with)
         self.table = f"digests_{hashlib.md5(path.encode()).hexdigest()}"
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.table} (text_sha256 STRING, keep_id {id_type}) USING parquet "

@@ -68,17 +68,18 @@ def text_features(texts: pa.Array) -> np.ndarray:
     return out
 
 
-def with_features(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with a column ``quality_features``."""
+def with_features(docs: DataFrame, text_col: str = "text", name: str = "quality_features") -> DataFrame:
+    """``docs`` with a further column, which has the features of the text."""
     at = docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = text_features(batch.column(at))
             features = pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * len(FEATURES), pa.int32()), pa.array(rows.ravel()))
-            yield pa.RecordBatch.from_arrays([*batch.columns, features], names=[*batch.schema.names, "quality_features"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, features], names=[*batch.schema.names, name])
+        pa.default_memory_pool().release_unused()  # the process waits for other tasks
 
-    schema = docs.withColumn("quality_features", F.lit(None).cast("array<double>")).schema
+    schema = docs.select("*", F.lit(None).cast("array<double>").alias(name)).schema
     return docs.mapInArrow(run, schema)
 
 
@@ -124,44 +125,49 @@ def held_out(id_col: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % 4 == 2, F.lit(False))
 
 
-def train(featured: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> QualityModel:
-    """A model from ``featured (doc_id, quality_features)`` and the audited sample ``labels``.
+def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> QualityModel:
+    """A model from ``docs (doc_id, text)`` and the audited sample ``labels``.
 
-    Labelled rows outside the held-out quarter serve three ways: their share of good texts
-    is the prior, the good ones are the positives, and all of them, labels hidden, are the
-    unlabelled text.  At most ``rows`` of them are used, in the order of a hash of the id.
+    Good texts among the labelled rows outside the held-out quarter are the positives; their
+    share of these rows estimates the prior.  The unlabelled text comes from all documents,
+    whatever label they may have.  At most ``rows`` of either are used, in the order of a hash of
+    the id, and only these have their features computed.  Without documents all scores are even.
     """
-    sample = (
-        labels.where(~held_out() & F.col("quality").isNotNull())
-        .select("doc_id", "quality")
-        .join(featured.select("doc_id", "quality_features"), "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(rows)
-        .toPandas()
+    order = [F.xxhash64("doc_id"), "doc_id"]
+    ids = docs.select("doc_id").where("doc_id is not null").distinct()
+    audited = labels.where(~held_out() & F.col("quality").isNotNull()).select("doc_id", (F.col("quality") == 1).alias("good")).join(ids, "doc_id", "left_semi")
+    picked = (
+        audited.orderBy(*order).limit(rows).select("doc_id", "good")
+        .unionByName(ids.orderBy(F.desc(order[0]), "doc_id").limit(rows).select("doc_id", F.lit(None).cast("boolean").alias("good")))
     )
-    good = sample["quality"].to_numpy() == 1
+    # No more than twice ``rows`` ids.
+    texts = docs.select("doc_id", "text").join(F.broadcast(stored(picked, "picked")), "doc_id")
+    sample = with_features(texts).select("good", "quality_features").toPandas()
+    if sample.empty:
+        return QualityModel([0.0] * len(FEATURES), [1.0] * len(FEATURES), [0.0] * (len(FEATURES) + 1))
+    features, known = np.stack(sample["quality_features"].to_numpy()), sample["good"].notna().to_numpy()
+    good = sample["good"].eq(True).to_numpy(bool)
     if not good.any():
         raise ValueError("no labelled good text to learn from")
-    features = np.stack(sample["quality_features"].to_numpy())
-    return fit(features[good], features, float(good.mean()))
+    return fit(features[good], features[~known], float(good.sum() / known.sum()))
 
 
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``(doc_id, held_out, score, predicted)`` for each row of ``docs (doc_id, text)``.
 
     Null and empty texts are scored too.  Repeated rows and null ids each give a row; other
-    columns are ignored.  An empty ``docs`` gives an empty result if ``labels`` still name
-    a text to learn from, else an error says that there is none.
+    columns are ignored.  An empty ``docs`` gives an empty result; documents of which none has
+    a good label to learn from are an error.
     """
-    featured = stored(with_features(docs.select("doc_id", "text")).drop("text"), "features")
-    score = train(featured, labels).score()
+    score = train(docs, labels).score()
+    featured = with_features(docs.select("doc_id", "text")).drop("text")
     return featured.select("doc_id", held_out().alias("held_out"), score.alias("score")).withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the classifier accepts, with all their columns."""
-    model = train(with_features(docs.select("doc_id", "text")), labels)
-    return with_features(docs).where(model.score() >= THRESHOLD).drop("quality_features")
+    model, name = train(docs, labels), "__quality_features"
+    return with_features(docs, name=name).where(model.score(name) >= THRESHOLD).drop(name)
 
 
 def document_quality(spark, folder: str) -> DataFrame:

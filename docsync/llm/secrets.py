@@ -38,6 +38,8 @@ RULES = (
     Rule("hex", r"[0-9a-f]+", 0, 24),
 )
 SPANS = "array<struct<start:int,kind:string,end:int>>"
+#: Columns of the ledger.  Given when reading, as a run that stopped early leaves a folder without files.
+LEDGER = f"blob string, spans {SPANS}, rules string"
 
 
 def rules_version(rules: tuple[Rule, ...]) -> str:
@@ -70,7 +72,7 @@ def scan_versions(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RU
     spark, version = versions.sparkSession, rules_version(rules)
     named = versions.drop("blob", "spans").withColumn("text", F.coalesce("text", F.lit(""))).withColumn("blob", F.sha2("text", 256))
     try:
-        known = spark.read.parquet(ledger).where(F.col("rules") == version).select("blob")
+        known = spark.read.schema(LEDGER).parquet(ledger).where(F.col("rules") == version).select("blob")
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -86,7 +88,7 @@ def scan_versions(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RU
             })
 
     unseen.mapInArrow(run, f"blob string, spans {SPANS}").withColumn("rules", F.lit(version)).write.mode("append").parquet(ledger)
-    findings = spark.read.parquet(ledger).where((F.col("rules") == version) & (F.size("spans") > 0)).select("blob", "spans")
+    findings = spark.read.schema(LEDGER).parquet(ledger).where((F.col("rules") == version) & (F.size("spans") > 0)).select("blob", "spans")
     # Runs at the same time may both have scanned a blob.  Stored, the join can split a hot one.
     findings = stored(findings.dropDuplicates(["blob"]), "findings")
     return named.drop("text").join(findings, "blob", "left").withColumn("spans", F.coalesce("spans", F.array().cast(SPANS)))

@@ -66,6 +66,7 @@ def parse_arc(data: bytes) -> Iterator[dict]:
                 "uri": record["URL"],
                 "ip": record.get("IP-address"),
                 "archived": record.get("Archive-date"),
+                "content_type": record.get("Content-type"),
                 "http": header,
                 "payload": payload,
                 "truncated": len(block) < length,
@@ -74,19 +75,22 @@ def parse_arc(data: bytes) -> Iterator[dict]:
 
 
 def parse_warc(data: bytes) -> Iterator[dict]:
-    """The records of an uncompressed WARC file."""
+    """The records of a WARC file, of any type and compressed or not."""
+    if data[:2] == b"\x1f\x8b":
+        data = gzip.decompress(data)
     at = 0
     while at < len(data):
         end = data.index(b"\r\n\r\n", at)
-        headers = dict(line.split(": ", 1) for line in data[at:end].decode().split("\r\n")[1:])
-        at = end + 4 + int(headers["Content-Length"])
+        named = (line.partition(":") for line in data[at:end].decode("utf-8", "replace").split("\r\n")[1:])
+        headers = {name.lower(): value.strip() for name, _, value in named}
+        at = end + 4 + int(headers["content-length"])
         header, payload = split_http(data[end + 4 : at])
         yield {
-            "record_id": headers["WARC-Record-ID"],
-            "record_type": headers["WARC-Type"],
-            "uri": headers["WARC-Target-URI"],
-            "payload_digest": headers["WARC-Payload-Digest"].removeprefix("sha256:"),
-            "refers_to": headers.get("WARC-Refers-To"),
+            "record_id": headers.get("warc-record-id"),
+            "record_type": headers.get("warc-type"),
+            "uri": headers.get("warc-target-uri"),
+            "payload_digest": headers.get("warc-payload-digest", "").removeprefix("sha256:") or None,
+            "refers_to": headers.get("warc-refers-to"),
             "http": header,
             "payload": payload,
         }
@@ -109,10 +113,10 @@ def _read(spark: SparkSession, path: str, parse: Callable[[bytes], Iterator[dict
 
 
 def read_arc(spark: SparkSession, path: str) -> DataFrame:
-    """``(archive, position, uri, ip, archived, http, payload, truncated)`` of all records under ``path``."""
+    """``(archive, position, uri, ip, archived, content_type, http, payload, truncated)`` of all records under ``path``."""
     text, binary = pa.string(), pa.binary()
-    schema = pa.schema({"archive": text, "position": pa.int64(), "uri": text, "ip": text, "archived": text, "http": binary, "payload": binary, "truncated": pa.bool_()}.items())
-    return _read(spark, path, parse_arc, schema, "archive string, position long, uri string, ip string, archived string, http binary, payload binary, truncated boolean")
+    schema = pa.schema({"archive": text, "position": pa.int64(), "uri": text, "ip": text, "archived": text, "content_type": text, "http": binary, "payload": binary, "truncated": pa.bool_()}.items())
+    return _read(spark, path, parse_arc, schema, "archive string, position long, uri string, ip string, archived string, content_type string, http binary, payload binary, truncated boolean")
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -128,17 +132,16 @@ def write_warc(records: DataFrame, path: str, order: list[Column] | None = None)
     Ids follow from the archive and the position, so converting again gives the same ones.
     Of equal payloads of ``REVISIT_BYTES`` or more, the first in ``order`` (default: by date)
     is a response and the others refer to it.  Dates with missing digits are filled up with
-    the earliest that they allow.  No records give an empty folder.
+    the earliest that they allow.  A record without an HTTP header, as those of name servers, is a
+    resource with its own content type.  Files are compressed.  No records give an empty folder.
     """
     order = order or [F.col("archived")]
     md5 = F.md5(F.concat_ws("|", "archive", F.col("position").cast("string")))
     uuid = F.concat_ws("-", *(F.substring(md5, a, n) for a, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))))
-    records = stored(
-        records.withColumn("id", F.concat(F.lit("<urn:uuid:"), uuid, F.lit(">"))).withColumn("digest", F.sha2("payload", 256)).withColumns({f"order_{i}": c for i, c in enumerate(order)}),
-        "captures",
-    )
-    place = F.struct(*(f"order_{i}" for i in range(len(order))), "id")
-    large = records.where(F.octet_length("payload") >= REVISIT_BYTES).select("digest", "id", place.alias("place"))
+    records = records.withColumn("id", F.concat(F.lit("<urn:uuid:"), uuid, F.lit(">"))).withColumn("digest", F.sha2("payload", 256))
+    place = F.struct(*(c.alias(f"order_{i}") for i, c in enumerate(order)), "id")
+    # Payloads are read again when they are written; only what tells copies apart is stored.
+    large = stored(records.where(F.octet_length("payload") >= REVISIT_BYTES).select("digest", "id", place.alias("place")), "captures")
     first = large.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", F.col("first.id").alias("refers_to"))
     # Only ids meet by digest; payloads move by their own id, so copies spread evenly.
     revisits = stored(large.join(stored(first, "first"), "digest").where("id <> refers_to").select("id", "refers_to"), "revisits")
@@ -147,11 +150,11 @@ def write_warc(records: DataFrame, path: str, order: list[Column] | None = None)
     named = lambda name, value: F.concat(F.lit(f"{name}: "), value)  # null without a value, and left out
     date = F.concat("archived", F.substring(F.lit("00000101000000"), F.length("archived") + 1, F.lit(14)))
     iso = F.regexp_replace(date, r"^(\d{4})(\d\d)(\d\d)(\d\d)(\d\d)(\d\d)$", "$1-$2-$3T$4:$5:$6Z")
-    revisit = F.col("refers_to").isNotNull()
+    revisit, http = F.col("refers_to").isNotNull(), F.octet_length("http") > 0
     block = F.when(revisit, F.col("http")).otherwise(F.concat("http", "payload"))
     head = lines(
         F.lit("WARC/1.0"),
-        named("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
+        named("WARC-Type", F.when(revisit, "revisit").when(http, "response").otherwise("resource")),
         named("WARC-Record-ID", F.col("id")),
         named("WARC-Date", iso),
         named("WARC-Target-URI", F.col("uri")),
@@ -160,8 +163,8 @@ def write_warc(records: DataFrame, path: str, order: list[Column] | None = None)
         named("WARC-Refers-To", F.col("refers_to")),
         F.when(revisit, F.lit(f"WARC-Profile: {PROFILE}")),
         F.when(F.col("truncated"), F.lit("WARC-Truncated: unspecified")),
-        F.lit("Content-Type: application/http; msgtype=response"),
+        named("Content-Type", F.when(http, "application/http; msgtype=response").otherwise(F.coalesce("content_type", F.lit("application/octet-stream")))),
         named("Content-Length", F.octet_length(block).cast("string")),
     )
     record = F.concat(F.encode(F.concat(head, F.lit("\r\n\r\n")), "UTF-8"), block).cast("string")  # the same bytes
-    records.join(revisits, "id", "left").select(record.alias("value")).write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path)
+    records.join(revisits, "id", "left").select(record.alias("value")).write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", RECORDS_PER_FILE).option("compression", "gzip").text(path)
