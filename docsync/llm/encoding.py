@@ -14,21 +14,21 @@ encoded again, together with their next neighbours, until parts and whole agree.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from docsync.llm.batches import portions
+
 #: Words in a chunk, on average.
 CHUNK_WORDS = 32
-#: Words that a process remembers, with the chunks made of them; beyond that it starts anew.
+#: Words that a process remembers.  Beyond that it keeps those that it has met again, or none.
 REMEMBERED = 500_000
-#: Characters of text that are cut into words at once.
-SLICE = 1 << 20
 
 
 class ChunkEncoder:
@@ -42,7 +42,9 @@ class ChunkEncoder:
         self.tokenizer.no_padding()
         self.chunk_words, self.remembered = chunk_words, remembered
         self.words: dict[str, bytes] = {}  # with the space before them, to ids as int32
-        self.chunks: dict[str, bytes] = {}
+        self.common: set[str] = set()  # those that were met again
+        self.chunks: dict[tuple[str, ...], bytes] = {}
+        self.met: set[int] = set()  # hashes of chunks; only what comes again is kept
         self.safe: set[tuple[str, str]] = set()  # characters around a space where a cut changes nothing
         self.unsafe: set[tuple[str, str]] = set()
 
@@ -73,18 +75,27 @@ class ChunkEncoder:
             (self.safe if same else self.unsafe).add(pair)
         return pair in self.safe
 
-    def _learn(self, words: list[str]) -> None:
-        for word, found in zip(words, self.tokenizer.encode_batch_fast([f" {w}" for w in words], add_special_tokens=False)):
-            self.words[word] = np.array(found.ids, np.int32).tobytes()
+    def _learn(self, words: set[str]) -> None:
+        unknown = words - self.words.keys()
+        if len(self.words) + len(unknown) > self.remembered:
+            self.forget()
+            if len(self.words) > self.remembered // 2:
+                self.words, self.common = {}, set()
+            unknown = words - self.words.keys()
+        self.common |= words - unknown
+        batch = list(unknown)
+        for word, encoded in zip(batch, self.tokenizer.encode_batch_fast([f" {w}" for w in batch], add_special_tokens=False)):
+            self.words[word] = array("i", encoded.ids).tobytes()
+
+    def forget(self) -> None:
+        """Frees all memory but that of common words, as most others never come again."""
+        self.words = {w: self.words[w] for w in self.common}
+        self.chunks, self.met = {}, set()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
         cut = [self._cut(x) for x in texts]
-        used = set().union(*(x[1:] for x in cut))
-        if len(self.words) + len(used) > self.remembered:
-            self.words.clear()
-            self.chunks.clear()
-        self._learn([w for w in used if w not in self.words])
+        self._learn(set().union(*(x[1:] for x in cut)))
         return [np.frombuffer(b"".join(self._chunks(x)), np.int32) for x in cut]
 
     def _chunks(self, words: list[str]) -> Iterator[bytes]:
@@ -98,7 +109,11 @@ class ChunkEncoder:
                 chunk = tuple(words[begin:end])
                 ids = self.chunks.get(chunk)
                 if ids is None:
-                    ids = self.chunks[chunk] = b"".join(map(self.words.__getitem__, chunk))
+                    ids = b"".join(map(self.words.__getitem__, chunk))
+                    name = hash(chunk)
+                    if name in self.met:
+                        self.chunks[chunk] = ids
+                    self.met.add(name)
                 yield ids
                 begin = end
 
@@ -109,7 +124,7 @@ class ChunkEncoder:
 
 @lru_cache(1)
 def _encoder(definition: str) -> ChunkEncoder:
-    """The encoder of this process, which keeps what earlier tasks have taught it."""
+    """The encoder of this process, which keeps the common words of earlier tasks."""
     return ChunkEncoder(definition)
 
 
@@ -132,26 +147,17 @@ def encode_documents(docs: DataFrame, definition: str, text_col: str = "text") -
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         encoder = _encoder(definition)
         for batch in batches:
-            for rows in _slices(batch, at):
+            for rows in portions(batch, at):
                 ids = encoder.encode([x or "" for x in rows.column(at).to_pylist()])
                 bounds = np.cumsum([0, *map(len, ids)])
                 tokens = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.concatenate([*ids, np.zeros(0, np.int32)])))
                 yield pa.RecordBatch.from_arrays([*rows.columns, tokens, pa.array(encoder.decode(ids), pa.string())], names=[*rows.schema.names, "token_ids", "decoded"])
+        encoder.forget()
 
     schema = docs.withColumns({"token_ids": F.lit(None).cast("array<int>"), "decoded": F.lit(None).cast("string")}).schema
     return docs.mapInArrow(run, schema)
 
 
-def _slices(batch: pa.RecordBatch, at: int) -> Iterator[pa.RecordBatch]:
-    """Consecutive rows with about ``SLICE`` bytes of text at a time."""
-    size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(at)), 0).to_numpy(zero_copy_only=False))
-    begin = 0
-    while begin < len(size):
-        end = max(begin + 1, int(np.searchsorted(size, (size[begin - 1] if begin else 0) + SLICE, "right")))
-        yield batch.slice(begin, end - begin)
-        begin = end
-
-
 def encoded_documents(spark, folder: str) -> DataFrame:
     """How many tokens has each document, and do encoding and decoding give what they should?"""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
