@@ -72,7 +72,8 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words:
     same = F.col("d.doc_id").eqNullSafe(F.col("r.doc_id")) & (F.col("d.text_hash") == F.col("r.text_hash"))
     lines = F.split("text", "\n", -1)
     left = F.array_join(F.filter(lines, lambda _, i: ~F.exists("removed", lambda run: i.between(run["first"], run["last"]))), "\n")
-    return texts.alias("d").join(removed.alias("r"), same, "left").select(
+    # One plan at all sizes: a shuffle, also where the list would be small enough to broadcast.
+    return texts.alias("d").join(removed.alias("r").hint("merge"), same, "left").select(
         "d.doc_id",
         F.when(F.col("removed").isNull(), F.col("text")).otherwise(left).alias("text"),
         F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
