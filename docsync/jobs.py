@@ -19,14 +19,19 @@ from docsync.operators import arrays as AR
 from docsync.operators import changes as C
 from docsync.operators import checks as K
 from docsync.operators import documents as D
+from docsync.operators import history as H
 from docsync.operators import merge as M
+from docsync.operators import patches as PA
 from docsync.operators import reports as R
 from docsync.operators import summary as SU
 from docsync.plans import diff as PD
+from docsync.plans import incremental as PI
 from docsync.plans import sync as PS
 from docsync.session import new_work_dir, spread
+from docsync.sources import csv as CSV
 from docsync.sources import export as EX
 from docsync.sources import tables as io
+from docsync.sources.buckets import BucketedTables
 from docsync.spec import DEFAULT_SPEC
 
 SPEC = DEFAULT_SPEC
@@ -246,6 +251,16 @@ def csv_to_parquet(spark, folder):
     return spark.read.parquet(path)
 
 
+def csv_files_any_header(spark, folder):
+    """Which columns does each CSV file have, and of what types?  The typed tables are written too."""
+    work = new_work_dir(spark, "csv_files")
+    files = table(spark, folder, "site_csv_files")
+    CSV.column_types(CSV.cells(files)).write.parquet(f"{work}/columns")
+    columns = spark.read.parquet(f"{work}/columns")
+    CSV.write_typed(files, f"{work}/tables", columns)
+    return columns
+
+
 # --- change detection -----------------------------------------------------------
 
 
@@ -417,6 +432,33 @@ def sync_until_stable(spark, folder):
     return spark.createDataFrame(rounds, "round int, upserts bigint, deletions bigint")
 
 
+# --- history --------------------------------------------------------------------
+
+
+def study_history(spark, folder):
+    """Every version of every study across the weekly exports, and when it held."""
+    path = f"{new_work_dir(spark, 'study_history')}/versions"
+    H.study_history(table(spark, folder, "weekly_exports"), SPEC).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def field_history(spark, folder):
+    """Every field that changed in any study, with its old and new value."""
+    return H.field_history(study_history(spark, folder), SPEC)
+
+
+def incremental_sync(spark, folder):
+    """Which buckets did each weekly export change, and so had to be written?"""
+    work = new_work_dir(spark, "incremental_sync")
+    return PI.sync_exports(spark, table(spark, folder, "weekly_exports"), BucketedTables(spark, f"{work}/tables", SPEC), work, f"{work}/run_log", SPEC)
+
+
+def patch_feed(spark, folder):
+    """The export's changes as the smallest patches that mirrors of the tables need."""
+    changes = _diff(spark, folder, "patch_feed").change_set
+    return PA.patch_feed(changes.upserts, changes.deletions, dict(zip(SPEC.component_cols, _stored(spark, folder))), SPEC)
+
+
 # --- estimates ------------------------------------------------------------------
 
 
@@ -474,6 +516,11 @@ def snapshot_scan(spark, folder):
     return io.read_snapshot(spark, _snapshot_path(spark, folder, "snapshot_scan"), SPEC).select(K_, "study_record")
 
 
+def studies_by_key(spark, folder):
+    """Does the registry still list the studies that await deletion?"""
+    return io.read_studies(spark, _snapshot_path(spark, folder, "studies_by_key"), table(spark, folder, "pending_deletions"), SPEC)
+
+
 # --- merge patch ----------------------------------------------------------------
 
 # The patch that ``json_merge_patch`` applies to every stored core record.

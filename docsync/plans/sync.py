@@ -8,6 +8,7 @@ written, so a run that stops between the two writes is repaired by the next diff
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from itertools import count
 
@@ -76,12 +77,14 @@ def apply_change_set(
     spec: SnapshotSpec = DEFAULT_SPEC,
     check_keys: bool = True,
     only: tuple[str, ...] = TABLES,
+    publish: Callable[[str, str], None] = lambda name, path: None,
 ) -> ApplyResult:
     """Merge the change set into each table that needs it; skip the others.
 
     Each rewritten table goes to ``out_dir/<table>-<run_id>`` and gets one run-log row
     after its write commits.  Nothing is written when no version row carries a stamp.
-    ``only`` limits the tables considered (the rest keep their paths).  The summary and the
+    ``only`` limits the tables considered (the rest keep their paths), and ``publish(table, path)``
+    is called for each new folder before its run-log row is written.  The summary and the
     statistics after the run are stored in ``out_dir/reports-<run_id>``.
     """
     paths = state.paths()
@@ -102,6 +105,7 @@ def apply_change_set(
             merged = M.apply_changes(tables[name], feed, col, spec, n_feed)
             new_path = f"{out_dir}/{name}-{run_id}"
             io.write_table(merged, new_path, spec.key_col)
+            publish(name, new_path)
             io.append_run_log(spark, run_log_path, provenance(spark, [name], version[0], version[1], spec), run_id)
             paths[name] = new_path
             rewritten.append(name)
@@ -129,6 +133,7 @@ def sync_snapshot(
     run_log_path: str,
     spec: SnapshotSpec = DEFAULT_SPEC,
     only: tuple[str, ...] = TABLES,
+    publish: Callable[[str, str], None] = lambda name, path: None,
 ) -> SyncResult:
     """Diff the export against the stored tables, write the change set, then apply it.
 
@@ -137,7 +142,7 @@ def sync_snapshot(
     core, derived = io.load_components(spark, state.core_path, state.derived_path, spec)
     run_id = io.next_run_id(spark, run_log_path)
     diff = diff_snapshot(spark, keyed, core, derived, f"{out_dir}/run-{run_id}", spec)
-    applied = apply_change_set(spark, diff.change_set, state, out_dir, run_log_path, run_id, spec, check_keys=False, only=only)
+    applied = apply_change_set(spark, diff.change_set, state, out_dir, run_log_path, run_id, spec, check_keys=False, only=only, publish=publish)
     return SyncResult(diff, applied, run_id)
 
 

@@ -58,8 +58,8 @@ def _list_members(paths: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for archive in batch["path"]:
             with _open_zip(archive) as zf:
                 for info in zf.infolist():
-                    rows.append((archive, info.filename))
-        yield pd.DataFrame(rows, columns=["archive", "member_path"])
+                    rows.append((archive, info.filename, info.header_offset, info.compress_size))
+        yield pd.DataFrame(rows, columns=["archive", "member_path", "begin", "size"])
 
 
 def _read_members(items: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -81,15 +81,17 @@ def _read_members(items: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=["member_path", "byte_size", "modified_at", "content"])
 
 
-def read_zip(spark: SparkSession, path: str, members_per_task: int = 2000) -> DataFrame:
+def read_zip(spark: SparkSession, path: str, task_bytes: int = 64 << 20) -> DataFrame:
     """Read zip archives (a file, folder or glob) as one row per member.
 
-    The first pass lists member names per archive; the listing is then spread over
-    ``ceil(members / members_per_task)`` tasks, each opening the archive by path and
-    reading only its own members, so one large archive is read by many executors.
+    The first pass lists where each member begins and how many bytes it takes.  Tasks then get
+    neighbouring members of ``task_bytes`` at most on average (fewer where that leaves cores idle),
+    and fetch only their own part of an archive, so one large archive is read by many executors.
     The path must be on storage that every executor can open through Arrow.
     """
     archives = spark.read.format("binaryFile").load(path).select("path")
-    listing = archives.mapInPandas(_list_members, "archive string, member_path string")
-    n = max(1, -(-listing.count() // members_per_task))
-    return listing.repartition(n).mapInPandas(_read_members, MEMBER_SCHEMA)
+    listing = archives.mapInPandas(_list_members, "archive string, member_path string, begin long, size long")
+    total = listing.agg(F.sum("size")).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, -(-total // task_bytes))
+    dealt = listing.repartitionByRange(tasks, "archive", "begin").sortWithinPartitions("archive", "begin")
+    return dealt.select("archive", "member_path").mapInPandas(_read_members, MEMBER_SCHEMA)

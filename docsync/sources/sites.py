@@ -1,56 +1,33 @@
-"""CSV site lists to a typed table.
-
-Files are parsed by Python's RFC 4180 reader inside ``mapInPandas`` (quoted commas,
-doubled quotes and line breaks inside quotes are handled there); every file is parsed
-by one task, files are spread over the cluster, and typing is done by Spark afterwards.
-"""
+"""CSV site lists to a typed table."""
 
 from __future__ import annotations
 
-import csv
-import io
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docsync.sources.csv import records
+
 SITE_FIELDS = ("nct_id", "site_name", "city", "country", "enrollment", "status", "last_updated")
-RAW_SCHEMA = "source_file string, record int, " + ", ".join(f"{f} string" for f in SITE_FIELDS)
-
-
-def _records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        rows = []
-        for path, content in zip(batch["file_path"], batch["content"]):
-            reader = csv.reader(io.StringIO(content or "", newline=""))
-            header = next(reader, None)
-            if header is None:
-                continue
-            n = 0
-            for rec in reader:
-                if not rec:
-                    continue
-                n += 1
-                cells = [c if c != "" else None for c in rec[: len(SITE_FIELDS)]]
-                cells += [None] * (len(SITE_FIELDS) - len(cells))
-                rows.append((path, n, *cells))
-        yield pd.DataFrame(rows, columns=["source_file", "record", *SITE_FIELDS])
 
 
 def parse_site_files(files: DataFrame) -> DataFrame:
     """``file_path, content`` rows to one row per data record, typed.
 
-    Empty cells are NULL; ``enrollment`` is a bigint only when the cell is a plain
-    integer; ``last_updated`` is a ``yyyy-MM-dd`` date.
+    The header of each file says where its columns are; one that it lacks is NULL.  Empty cells
+    are NULL; ``enrollment`` is a bigint only when the cell is a plain integer;
+    ``last_updated`` is a ``yyyy-MM-dd`` date.
     """
-    raw = files.select("file_path", "content").mapInPandas(_records, RAW_SCHEMA)
-    enrollment = F.when(F.col("enrollment").rlike(r"^[+-]?[0-9]+$"), F.col("enrollment").try_cast("bigint"))
-    date = F.try_to_date(F.col("last_updated"), "yyyy-MM-dd")
-    return raw.select(
-        "source_file", "record", "nct_id", "site_name", "city", "country",
-        enrollment.alias("enrollment"), "status", date.alias("last_updated"),
-    )
+    parsed = files.select(F.col("file_path").alias("source_file"), records("content").alias("rows")).filter(F.size("rows") > 1)
+    rows = parsed.select("source_file", F.get("rows", F.lit(0)).alias("header"), F.posexplode(F.slice("rows", 2, F.size("rows") - 1)).alias("n", "row"))
+
+    def cell(name: str) -> Column:
+        value = F.get("row", F.array_position("header", F.lit(name)).cast("int") - 1)
+        return F.when(value != "", value)
+
+    typed = {name: cell(name) for name in SITE_FIELDS}
+    typed["enrollment"] = F.when(typed["enrollment"].rlike(r"^[+-]?[0-9]+$"), typed["enrollment"].try_cast("bigint"))
+    typed["last_updated"] = F.try_to_date(typed["last_updated"], "yyyy-MM-dd")
+    return rows.select("source_file", (F.col("n") + 1).alias("record"), *(value.alias(name) for name, value in typed.items()))
 
 
 def read_site_folder(spark: SparkSession, path: str) -> DataFrame:

@@ -107,6 +107,21 @@ def read_snapshot(spark: SparkSession, path: str, spec: SnapshotSpec = DEFAULT_S
     return spark.read.schema(snapshot_schema(spec)).parquet(path)
 
 
+def read_studies(spark: SparkSession, path: str, wanted: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC) -> DataFrame:
+    """``nct_id, found, study_record`` for each key of ``wanted (nct_id)``, from a written snapshot.
+
+    Only buckets that can hold a wanted key are read.  Their list goes into the scan as it is: there
+    are no more than ten thousand buckets, whatever the number of keys.  Null keys are never found.
+    """
+    from docsync.operators.documents import with_bucket
+
+    k = spec.key_col
+    keys = with_bucket(wanted.select(k).distinct(), spec)
+    buckets = [r.bucket for r in keys.select("bucket").distinct().collect()]
+    held = read_snapshot(spark, path, spec).filter(F.col("bucket").isin(buckets)).select("bucket", k, "study_record", F.lit(True).alias("found"))
+    return keys.join(held, ["bucket", k], "left").select(k, F.coalesce("found", F.lit(False)).alias("found"), "study_record")
+
+
 def write_change_set(cs: ChangeSet, path: str) -> None:
     cs.upserts.write.mode("errorifexists").parquet(f"{path}/upserts")
     cs.deletions.write.mode("errorifexists").parquet(f"{path}/deletions")

@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from docsync.operators import changes as C
 from docsync.operators import documents as D
 from docsync.operators import merge as M
+from docsync.session import row_fingerprint
 from docsync.sources import landing as L
 from docsync.sources import tables as io
 from docsync.spec import DEFAULT_SPEC, SnapshotSpec
@@ -199,3 +200,33 @@ def run_to_end(sync: LandingSync) -> None:
         q.awaitTermination()
         if q.exception() is not None:
             raise q.exception()
+
+
+QUARANTINE_SCHEMA = "file_path string, arrived_at timestamp, reason string, row_hash string, batch long"
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """``file_path, arrived_at, reason`` of the bad files that :func:`start_quarantine` has listed."""
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(path).select("file_path", "arrived_at", "reason")
+
+
+def start_quarantine(spark: SparkSession, landing_path: str, path: str, checkpoint: str, files_per_trigger: int = 1, available_now: bool = True) -> StreamingQuery:
+    """List the bad files of the landing feed at ``path``, each once with its reason.
+
+    The list itself tells which rows were seen before, so there is no state that grows with the
+    feed, and a copy counts once however late it comes.  Each batch has a folder of its own, which a
+    repeated batch replaces.
+    """
+    if not io.exists(spark, path):
+        spark.createDataFrame([], QUARANTINE_SCHEMA).write.partitionBy("batch").parquet(path)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.filter(L.is_json_file()).withColumn("row_hash", row_fingerprint(batch.columns)).dropDuplicates(["row_hash"])
+        known = spark.read.schema(QUARANTINE_SCHEMA).parquet(path).filter(F.col("batch") < batch_id).select("row_hash")
+        checked = rows.join(known, "row_hash", "left_anti").withColumn("reason", L.landing_reason(F.col("file_path"), F.col("content")))
+        bad = checked.filter(F.col("reason").isNotNull()).select("file_path", "arrived_at", "reason", "row_hash")
+        bad.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+    trigger = {"availableNow": True} if available_now else {"processingTime": "1 second"}
+    source = landing_stream(spark, landing_path, files_per_trigger)
+    return source.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint).trigger(**trigger).start()

@@ -37,7 +37,7 @@ def test_a_zip_archive_is_read_member_by_member(spark, workdir):
         z.writestr("d/", "")
         z.writestr("d/a.json", '{"é": 1}')
         z.writestr("d/logo.png", b"\x89PNG\xff")
-    rows = read_zip(spark, path, members_per_task=1)
+    rows = read_zip(spark, path, task_bytes=1)
     assert rows.count() == 3
     assert [tuple(r) for r in rows.filter(is_document()).select("member_path", "content").collect()] == [("d/a.json", '{"é": 1}')]
 
