@@ -20,6 +20,7 @@ from docsync.operators import checks as K
 from docsync.operators import merge as M
 from docsync.operators import reports as R
 from docsync.plans.diff import DiffResult, diff_snapshot
+from docsync.session import run_tag
 from docsync.sources import tables as io
 from docsync.spec import DEFAULT_SPEC, SnapshotSpec
 
@@ -81,13 +82,13 @@ def apply_change_set(
 ) -> ApplyResult:
     """Merge the change set into each table that needs it; skip the others.
 
-    Each rewritten table goes to ``out_dir/<table>-<run_id>`` and gets one run-log row
+    Each rewritten table goes to ``out_dir/<table>-<run>`` and gets one run-log row
     after its write commits.  Nothing is written when no version row carries a stamp.
     ``only`` limits the tables considered (the rest keep their paths), and ``publish(table, path)``
     is called for each new folder before its run-log row is written.  The summary and the
-    statistics after the run are stored in ``out_dir/reports-<run_id>``.
+    statistics after the run are stored in ``out_dir/reports-<run>``.
     """
-    paths = state.paths()
+    paths, tag = state.paths(), run_tag(run_id)
     tables = {name: io.read_table(spark, p, io.core_schema(spec) if name == "core_records" else io.derived_schema(spec)) for name, p in paths.items()}
     if check_keys:
         for name, df in tables.items():
@@ -103,7 +104,7 @@ def apply_change_set(
             feed = M.merge_source(cs.upserts, cs.deletions, col, spec)
             n_feed = plan[name]["upserts"] + plan[name]["deletions"]
             merged = M.apply_changes(tables[name], feed, col, spec, n_feed)
-            new_path = f"{out_dir}/{name}-{run_id}"
+            new_path = f"{out_dir}/{name}-{tag}"
             io.write_table(merged, new_path, spec.key_col)
             publish(name, new_path)
             io.append_run_log(spark, run_log_path, provenance(spark, [name], version[0], version[1], spec), run_id)
@@ -115,7 +116,7 @@ def apply_change_set(
         "apply_summary": R.apply_summary(cs.upserts, cs.deletions, spec),
         "table_stats": R.table_stats(core, derived),
     }
-    return ApplyResult(new_state, rewritten, io.write_reports(spark, reports, f"{out_dir}/reports-{run_id}"))
+    return ApplyResult(new_state, rewritten, io.write_reports(spark, reports, f"{out_dir}/reports-{tag}"))
 
 
 @dataclass
@@ -141,7 +142,7 @@ def sync_snapshot(
     """
     core, derived = io.load_components(spark, state.core_path, state.derived_path, spec)
     run_id = io.next_run_id(spark, run_log_path)
-    diff = diff_snapshot(spark, keyed, core, derived, f"{out_dir}/run-{run_id}", spec)
+    diff = diff_snapshot(spark, keyed, core, derived, f"{out_dir}/run-{run_tag(run_id)}", spec)
     applied = apply_change_set(spark, diff.change_set, state, out_dir, run_log_path, run_id, spec, check_keys=False, only=only, publish=publish)
     return SyncResult(diff, applied, run_id)
 

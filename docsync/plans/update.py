@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from docsync.operators import documents as D
 from docsync.plans.diff import build_snapshot
 from docsync.plans.sync import SyncResult, TableState, sync_snapshot
+from docsync.session import run_tag
 from docsync.sources import tables as io
 from docsync.sources.export import is_document, read_zip
 from docsync.spec import DEFAULT_SPEC, SnapshotSpec
@@ -50,14 +51,14 @@ def update_from_archive(spark: SparkSession, archive: str, state: TableState, ou
     ``archive`` is a file, folder or pattern.  The archive is read and unpacked once; everything
     after that works on the snapshot, which stays in ``out_dir`` with the change set and the report.
     """
-    run_id = io.next_run_id(spark, run_log_path)
+    tag = run_tag(io.next_run_id(spark, run_log_path))
     # Unpacked text is stored as it comes, since the checks and the snapshot both read it.
     members = read_zip(spark, archive).filter(is_document()).select("member_path", "content")
-    members.write.parquet(f"{out_dir}/members-{run_id}")
-    snapshot = f"{out_dir}/snapshot-{run_id}"
-    build_snapshot(D.with_key(spark.read.parquet(f"{out_dir}/members-{run_id}"), spec), snapshot, spec)
+    members.write.parquet(f"{out_dir}/members-{tag}")
+    snapshot = f"{out_dir}/snapshot-{tag}"
+    build_snapshot(D.with_key(spark.read.parquet(f"{out_dir}/members-{tag}"), spec), snapshot, spec)
     keyed = io.read_snapshot(spark, snapshot, spec).select(F.col(spec.key_col).alias("source_file"), spec.key_col, "study_record")
     result = sync_snapshot(spark, keyed, state, out_dir, run_log_path, spec)
-    path = f"{out_dir}/update-{run_id}"
+    path = f"{out_dir}/update-{tag}"
     run_report(result).coalesce(1).write.parquet(path)
     return UpdateResult(result, spark.read.schema(REPORT).parquet(path))

@@ -40,6 +40,12 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def run_tag(run_id: int) -> str:
+    """A name for the folders of one run.  A run that changed nothing, or stopped early, leaves its
+    number to the next one, so the number alone would not do."""
+    return f"{run_id}-{uuid.uuid4().hex[:8]}"
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes, whatever unit it was set in."""
     raw = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760").lower()

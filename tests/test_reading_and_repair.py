@@ -72,9 +72,9 @@ def test_a_sync_stores_its_reports_and_log(spark, workdir):
     doc = {"protocolSection": {"identificationModule": {"nctId": "N1"}}, "derivedSection": {"miscInfoModule": {"versionHolder": "2026-01-01"}}}
     members = spark.createDataFrame([("N1.json", json.dumps(doc))], "member_path string, content string")
     result = sync_snapshot(spark, with_key(members), TableState(f"{workdir}/core", f"{workdir}/derived"), f"{workdir}/out", f"{workdir}/log")
-    stored = {name: spark.read.parquet(f"{workdir}/out/run-1/reports/{name}").count() for name in ("change_counts", "change_patterns")}
+    stored = {name: spark.read.parquet(f"{workdir}/out/run-1-*/reports/{name}").count() for name in ("change_counts", "change_patterns")}
     assert stored["change_counts"] == 4 and stored["change_patterns"] >= 1
-    assert spark.read.parquet(f"{workdir}/out/reports-1/table_stats").count() == result.applied.reports["table_stats"].count() > 0
+    assert spark.read.parquet(f"{workdir}/out/reports-1-*/table_stats").count() == result.applied.reports["table_stats"].count() > 0
     assert spark.read.parquet(f"{workdir}/log").count() == 2
 
 
