@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from docsync.functions import json as J
 from docsync.operators.documents import DOC, bucket_of, parsed
@@ -81,7 +80,7 @@ def _key_sets(doc: Column, spec: SnapshotSpec) -> Column:
     items = []
     for m, a, key in spec.array_paths:
         arr = J.as_array(J.get(doc, f"$.{spec.section}.{m}.{a}"))
-        keys = F.transform(F.coalesce(arr, F.array().cast("array<variant>")), lambda e: key_text(J.get(e, f"$.{key}")))
+        keys = F.transform(F.coalesce(arr, F.array().cast("array<variant>")), lambda e: F.when(~F.is_variant_null(J.get(e, f"$.{key}")), key_text(J.get(e, f"$.{key}"))))
         items.append(F.struct(F.lit(f"{m}.{a}").alias("array_path"), F.array_distinct(F.filter(keys, lambda x: x.isNotNull())).alias("keys")))
     return F.array(*items)
 
@@ -110,13 +109,13 @@ def term_changes(keyed: DataFrame, derived: DataFrame, spec: SnapshotSpec = DEFA
 
 
 def core_units(doc: Column, spec: SnapshotSpec) -> Column:
-    """``map<unit, canonical text>``: each protocol module and each other core member."""
+    """``map<unit, hash>``: each protocol module and each other core member."""
     members = F.map_filter(F.coalesce(J.as_object(doc), J.empty_object_map()), lambda key, _v: key != F.lit(spec.section))
     protocol = J.as_object(F.try_element_at(members, F.lit(PROTOCOL)))
     rest = F.map_filter(members, lambda key, _v: (key != F.lit(PROTOCOL)) | protocol.isNull())
     units = F.concat(
-        F.transform(F.map_entries(F.coalesce(protocol, J.empty_object_map())), lambda e: F.struct(F.concat(F.lit(PROTOCOL + "."), e["key"]).alias("unit"), J.text(e["value"]).alias("text"))),
-        F.transform(F.map_entries(rest), lambda e: F.struct(e["key"].alias("unit"), J.text(e["value"]).alias("text"))),
+        F.transform(F.map_entries(F.coalesce(protocol, J.empty_object_map())), lambda e: F.struct(F.concat(F.lit(PROTOCOL + "."), e["key"]).alias("unit"), F.md5(J.text(e["value"])).alias("hash"))),
+        F.transform(F.map_entries(rest), lambda e: F.struct(e["key"].alias("unit"), F.md5(J.text(e["value"])).alias("hash"))),
     )
     return F.map_from_entries(units)
 
@@ -249,7 +248,3 @@ def sites_vs_locations(sites: DataFrame, core: DataFrame, spec: SnapshotSpec = D
     counts = sites.filter(F.col(k).isNotNull()).groupBy(k).agg(F.count(F.lit(1)).cast("bigint").alias("csv_sites"))
     locs = locations_count(core, spec).groupBy(k).agg(F.max("core_locations").alias("core_locations"))
     return counts.join(locs, k, "left").select(k, "csv_sites", "core_locations")
-
-
-def reconstruct_schema() -> T.StructType:
-    return T.StructType([T.StructField("nct_id", T.StringType()), T.StructField("document", T.StringType())])

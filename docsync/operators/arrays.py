@@ -42,14 +42,6 @@ def explode_elements(arrays: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC) -> Da
     return rows.select("data_source", spec.key_col, "array_path", F.col("pos").cast("int").alias("position"), J.text(F.col("col")).alias("array_element"))
 
 
-def _key_name(path_col, spec: SnapshotSpec):
-    out = None
-    for array, key in spec.array_keys:
-        cond = path_col.endswith(f".{array}")
-        out = F.when(cond, F.lit(key)) if out is None else out.when(cond, F.lit(key))
-    return out
-
-
 def element_sort_key(elements: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC):
     """Sort struct per element: (key missing, key JSON text, element canonical text)."""
     e = J.parse(F.col("array_element"))
