@@ -110,3 +110,13 @@ def test_first_load_inserts_every_document(spark, data_dir):
         assert r["operation_type"] == "INSERT"
         assert json.loads(r["core_study_record"]) == B.core(docs[r["nct_id"]])
         assert json.loads(r["derived_section_norm_json"]) == B.derived(docs[r["nct_id"]])
+
+
+def test_keys_with_the_same_text_are_inserted_once_each(spark, workdir):
+    # Rebuilt documents may lack the part that holds their key.  These are made up for the test.
+    text = '{"derivedSection":{"miscInfoModule":{"versionHolder":"v"}}}'
+    state = PS.TableState(f"{workdir}/core", f"{workdir}/derived")
+    keyed = spark.createDataFrame([(f"{k}.json", k, text) for k in ("NCT1", "NCT2", "NCT2", "NCT3")], "source_file string, nct_id string, study_record string")
+    after = PS.sync_snapshot(spark, keyed, state, workdir, f"{workdir}/run_log").applied.state
+    for path in (after.core_path, after.derived_path):
+        assert sorted(r.nct_id for r in spark.read.parquet(path).collect()) == ["NCT1", "NCT2", "NCT3"]
