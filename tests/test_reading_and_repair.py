@@ -42,6 +42,14 @@ def test_a_zip_archive_is_read_member_by_member(spark, workdir):
     assert [tuple(r) for r in rows.filter(is_document()).select("member_path", "content").collect()] == [("d/a.json", '{"é": 1}')]
 
 
+def test_members_with_the_same_name_keep_their_own_text(spark, workdir):
+    path = f"{workdir}/export.zip"
+    with pytest.warns(UserWarning, match="Duplicate name"), zipfile.ZipFile(path, "w") as z:
+        z.writestr("a.json", "{}")
+        z.writestr("a.json", '{"x":1}')
+    assert sorted(r.content for r in read_zip(spark, path).collect()) == ['{"x":1}', "{}"]
+
+
 def test_reverting_restores_every_stored_row(spark):
     table = spark.createDataFrame([("keep", "1"), ("same", "2"), ("new text", "3"), ("gone", "4"), ("null text", None)], "nct_id string, core_study_record string")
     feed = spark.createDataFrame(
