@@ -2,19 +2,17 @@
 
 Merging one JSON document into another as an RFC 7386 patch, where the patch is a
 column rather than a constant, has no depth bound and therefore no SQL expression;
-it runs as a vectorised pandas UDF, one Arrow batch at a time, on rows that Spark has
-already paired by key.
+it runs as a plain Python UDF on rows that Spark has already paired by key.  Arrow would hand
+a task ten thousand whole documents at once; this way it holds a hundred, whatever the table's size.
 """
 
 from __future__ import annotations
 
 import json
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
 from docsync.functions import json as J
 from docsync.operators import changes as C
@@ -35,17 +33,14 @@ def merge_patch_value(target, patch):
     return out
 
 
-@pandas_udf(T.StringType())
-def merge_patch_texts(target: pd.Series, patch1: pd.Series, patch2: pd.Series) -> pd.Series:
+@F.udf(T.StringType(), useArrow=False)
+def merge_patch_texts(target: str | None, patch1: str | None, patch2: str | None) -> str:
     """``target`` merged with ``patch1`` then ``patch2`` (each JSON text or NULL = skip)."""
-    out = []
-    for t, p1, p2 in zip(target, patch1, patch2):
-        doc = json.loads(t) if isinstance(t, str) else {}
-        for p in (p1, p2):
-            if isinstance(p, str):
-                doc = merge_patch_value(doc, json.loads(p))
-        out.append(json.dumps(doc, ensure_ascii=False))
-    return pd.Series(out)
+    doc = json.loads(target) if target is not None else {}
+    for patch in (patch1, patch2):
+        if patch is not None:
+            doc = merge_patch_value(doc, json.loads(patch))
+    return json.dumps(doc, ensure_ascii=False)
 
 
 def latest_stamp(run_log: DataFrame, table_name: str = "derived_records", spec: SnapshotSpec = DEFAULT_SPEC) -> str | None:

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from docsync import jobs
 from docsync.operators import merge as M
 from docsync.operators.documents import with_key
+from docsync.operators.rebuild import reconstruct_documents
 from docsync.operators.summary import study_summary
 from docsync.plans.sync import TableState, sync_snapshot
 from docsync.sources.export import is_document, read_zip
 from docsync.sources.landing import BadFilesError, scan_documents
+from docsync.sources.tables import RUN_LOG_SCHEMA
 
 FILES = "file_path string, content string"
 
@@ -110,3 +112,13 @@ def test_study_summary_types(spark):
     a, b = (tuple(r) for r in study_summary(rows).orderBy("nct_id").collect())
     assert a == ("a", " T ", "DONE", dt.date(2020, 2, 29), "X", ["P2", "P1", "P2"], 12, "S", [], 5, ["B", "b"], False)
     assert b == ("b", None, None, None, None, None, None, None, None, 0, [], None)
+
+
+def test_documents_are_rebuilt_a_few_at_a_time(spark):
+    core = spark.createDataFrame([("NCT1", '{"a":{"b":1}}')], "nct_id string, core_study_record string")
+    derived = spark.createDataFrame([("NCT1", '{"a":{"c":2}}')], "nct_id string, derived_section_norm_json string")
+    rebuilt = reconstruct_documents(core, derived, spark.createDataFrame([], RUN_LOG_SCHEMA))
+    assert [tuple(r) for r in rebuilt.collect()] == [("NCT1", '{"a":{"b":1,"c":2}}')]
+    # Arrow would bring ten thousand whole documents into a task's memory together.
+    plan = rebuilt._jdf.queryExecution().toString()
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
