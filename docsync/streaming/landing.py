@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from docsync.operators import changes as C
 from docsync.operators import documents as D
 from docsync.operators import merge as M
-from docsync.session import row_fingerprint
+from docsync.session import maybe_broadcast, row_fingerprint
 from docsync.sources import landing as L
 from docsync.sources import tables as io
 from docsync.spec import DEFAULT_SPEC, SnapshotSpec
@@ -34,8 +34,9 @@ WINNER_FIELDS = ("arrived_at", "delivery_id", "source_file", "ordinal", "study_r
 
 
 def landing_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
-    """The landing folder as a stream of landing rows."""
-    return spark.readStream.schema(L.LANDING_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
+    """The landing folder as a stream of landing rows, dealt to all cores: a batch may be a single file."""
+    files = spark.readStream.schema(L.LANDING_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
+    return files.repartition(spark.sparkContext.defaultParallelism)
 
 
 def winners(stream: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC) -> DataFrame:
@@ -84,8 +85,9 @@ class VersionedTable:
     def read(self, before: int | None = None) -> DataFrame:
         return io.read_table(self.spark, self.current_path(before), self.schema)
 
-    def write(self, df: DataFrame, batch_id: int, key: str) -> None:
-        df.repartitionByRange(F.col(key)).sortWithinPartitions(key).write.mode("overwrite").parquet(self._path(batch_id))
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        """Rows are written where they lie, so that those a batch leaves alone are copied and never shuffled."""
+        df.write.mode("overwrite").parquet(self._path(batch_id))
 
 
 def latest_schema(spec: SnapshotSpec = DEFAULT_SPEC):
@@ -114,27 +116,30 @@ class LandingSync:
     quarantine_path: str
 
 
-def _upsert_latest(latest: VersionedTable, batch: DataFrame, batch_id: int, spec: SnapshotSpec) -> None:
-    k = spec.key_col
-    current = latest.read(before=batch_id)
-    fields = [f for f in latest_schema(spec).fieldNames() if f != k]
-    merged = current.unionByName(batch.select(k, *fields)).groupBy(k).agg(F.max(F.struct(*WINNER_FIELDS)).alias("w"))
-    latest.write(merged.select(k, *[F.col(f"w.{f}").alias(f) for f in fields]), batch_id, k)
+def _upsert_latest(latest: VersionedTable, batch: DataFrame, batch_id: int, rows: int, spec: SnapshotSpec) -> None:
+    """Put the winners of a batch in the place of earlier ones, which they were compared with in the stream."""
+    k, fields = spec.key_col, latest_schema(spec).fieldNames()
+    replaced = maybe_broadcast(latest.spark, batch.select(k), rows)
+    kept = latest.read(before=batch_id).join(replaced, k, "left_anti")
+    latest.write(kept.select(*fields).unionByName(batch.select(*fields)), batch_id)
+
 
+def _upsert_components(core: VersionedTable, derived: VersionedTable, batch: DataFrame, batch_id: int, rows: int, spec: SnapshotSpec) -> None:
+    """Upsert each winner's core and derived components where they differ from the table.
 
-def _upsert_components(core: VersionedTable, derived: VersionedTable, batch: DataFrame, batch_id: int, spec: SnapshotSpec) -> None:
-    """Upsert each winner's core and derived components where they differ from the table."""
+    Of the stored texts only those with a key in the batch are parsed.
+    """
     k = spec.key_col
     split = D.split_components(batch.select(k, "study_record"), spec).select(k, spec.core_col, spec.derived_col, "core_hash", "derived_hash").cache()
-    n = split.count()
+    keys = maybe_broadcast(core.spark, split.select(k), rows)
     for table, col, h in ((core, spec.core_col, "core_hash"), (derived, spec.derived_col, "derived_hash")):
         current = table.read(before=batch_id)
-        stored = C.hash_component(current, col, spec)
-        changed = split.join(stored, k, "left").filter(~F.col(h).eqNullSafe(F.col(f"{col}_hash")))
-        feed = changed.select(k, F.col(col).alias("value"), F.lit(M.UPSERT).alias("operation"))
-        if feed.limit(1).count() == 0:
-            continue
-        table.write(M.apply_changes(current, feed, col, spec, n), batch_id, k)
+        stored = C.hash_component(current.join(keys, k, "left_semi"), col, spec)
+        changed = split.join(maybe_broadcast(table.spark, stored, rows), k, "left").filter(~F.col(h).eqNullSafe(F.col(f"{col}_hash")))
+        feed = changed.select(k, F.col(col).alias("value"), F.lit(M.UPSERT).alias("operation")).cache()
+        if feed.count():
+            table.write(M.apply_changes(current, feed, col, spec, rows), batch_id)
+        feed.unpersist()
     split.unpersist()
 
 
@@ -164,12 +169,12 @@ def start_landing_sync(
         derived = VersionedTable(spark, f"{state_dir}/tables", "derived_records", derived_path, io.derived_schema(spec))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch.limit(1).count() == 0:
-            return
         batch = batch.cache()
-        _upsert_latest(latest, batch, batch_id, spec)
-        if core is not None:
-            _upsert_components(core, derived, batch, batch_id, spec)
+        rows = batch.count()
+        if rows:
+            _upsert_latest(latest, batch, batch_id, rows, spec)
+            if core is not None:
+                _upsert_components(core, derived, batch, batch_id, rows, spec)
         batch.unpersist()
 
     trigger = {"availableNow": True} if available_now else {"processingTime": f"{trigger_seconds} seconds"}

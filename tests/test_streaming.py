@@ -77,3 +77,11 @@ def test_restart_from_checkpoint_equals_one_run(spark, workdir):
         assert got_core[key] == want
     got_derived = {r[0] for r in second.derived.read().collect()}
     assert got_derived == set(expected) | {"NCT9"}
+
+
+def test_a_batch_of_one_file_is_dealt_to_all_cores(spark, workdir):
+    spark.createDataFrame(_rows(), L.LANDING_SCHEMA).coalesce(1).write.parquet(f"{workdir}/landing")
+    parts = []
+    stream = ST.landing_stream(spark, f"{workdir}/landing").writeStream.foreachBatch(lambda batch, _id: parts.append(batch.rdd.getNumPartitions()))
+    stream.option("checkpointLocation", f"{workdir}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+    assert parts == [spark.sparkContext.defaultParallelism]
