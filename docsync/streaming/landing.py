@@ -3,29 +3,31 @@ into the component tables as batches arrive.
 
 * The source is a folder of landing batches (Parquet files of landing rows, read with
   a fixed schema, ``maxFilesPerTrigger`` files per micro-batch).
-* Validation is stateless; bad files go to a quarantine file sink through a streaming
-  ``dropDuplicates`` so each bad file is listed once.
-* The winner per key is a streaming aggregation, ``max(struct(arrived_at,
-  delivery_id, source_file, ordinal, study_record))``, kept in the state store.  A late
-  file with an earlier ``arrived_at`` can never beat a later one, whatever the order in
-  which batches see them, so the result does not depend on batch boundaries.
-* In update mode each micro-batch hands the keys whose winner changed to
-  ``foreachBatch``, which upserts them into tables versioned by batch id.  A batch that
-  is re-run after a failure overwrites its own version, so nothing is applied twice.
+* Each micro-batch is checked once.  Its bad files join a list that names each bad file once.
+* The winner per key has the largest ``(arrived_at, delivery_id, source_file, ordinal,
+  study_record)``.  The best documents of a batch are held against the stored winners, so a
+  late file with an earlier ``arrived_at`` can never beat a later one, whatever the order in
+  which batches see them, and the result does not depend on batch boundaries.  All that the
+  stream must remember lies in its tables, none of it in the memory of executors.
+* Keys whose winner changed are upserted into the tables.  A batch writes only the rows that it
+  changes, in a folder of its own.  A batch that is re-run after a failure overwrites its own
+  folder, so nothing is applied twice.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from docsync.operators import changes as C
 from docsync.operators import documents as D
 from docsync.operators import merge as M
-from docsync.session import maybe_broadcast, row_fingerprint
+from docsync.session import maybe_broadcast, new_work_dir, row_fingerprint, spread
 from docsync.sources import landing as L
 from docsync.sources import tables as io
 from docsync.spec import DEFAULT_SPEC, SnapshotSpec
@@ -39,60 +41,70 @@ def landing_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -
     return files.repartition(spark.sparkContext.defaultParallelism)
 
 
-def winners(stream: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC) -> DataFrame:
-    """Streaming aggregate: the latest good document per key."""
-    docs = L.documents(stream.filter(L.is_json_file()).withColumn("reason", L.landing_reason(F.col("file_path"), F.col("content"))), spec)
-    best = docs.groupBy(spec.key_col).agg(F.max(F.struct(*WINNER_FIELDS)).alias("w"))
+def winners(checked: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC) -> DataFrame:
+    """The latest good document per key, of files with their ``reason``."""
+    best = L.documents(checked, spec).groupBy(spec.key_col).agg(F.max(F.struct(*WINNER_FIELDS)).alias("w"))
     return best.select(spec.key_col, *[F.col(f"w.{f}").alias(f) for f in WINNER_FIELDS])
 
 
-def quarantine_stream(stream: DataFrame) -> DataFrame:
-    checked = stream.filter(L.is_json_file()).withColumn("reason", L.landing_reason(F.col("file_path"), F.col("content")))
-    return L.quarantine(checked).dropDuplicates(["file_path", "arrived_at", "reason"])
-
-
 class VersionedTable:
-    """A Parquet table written as one folder per micro-batch that changed it.
+    """A Parquet table with one folder per micro-batch that changed it, and the key as first column.
 
-    The current version before batch ``b`` is the newest committed folder of an
-    earlier batch (or the initial path).  Rewriting batch ``b`` replaces its folder.
+    A folder holds the rows that the batch put in the place of earlier ones.  After ``MERGE_AFTER``
+    of them a batch writes the whole table, so that a long stream never reads more folders.  The
+    version before batch ``b`` is made of the committed folders of earlier batches, on top of the
+    initial path.  Rewriting batch ``b`` replaces its folder.
     """
 
+    WHOLE, CHANGES, MERGE_AFTER = "b", "c", 50
+
     def __init__(self, spark: SparkSession, root: str, name: str, initial: str, schema):
         self.spark, self.root, self.name, self.initial, self.schema = spark, root.rstrip("/"), name, initial, schema
 
-    def _path(self, batch_id: int) -> str:
-        return f"{self.root}/{self.name}-b{batch_id:012d}"
+    def _path(self, kind: str, batch_id: int) -> str:
+        return f"{self.root}/{self.name}-{kind}{batch_id:012d}"
 
-    def _versions(self) -> list[int]:
+    def _versions(self, kind: str) -> list[int]:
         jvm = self.spark.sparkContext._jvm
         root = jvm.org.apache.hadoop.fs.Path(self.root)
         fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         if not fs.exists(root):
             return []
         out = []
-        prefix = f"{self.name}-b"
+        prefix = f"{self.name}-{kind}"
         for st in fs.listStatus(root):
             name = st.getPath().getName()
-            if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            if re.fullmatch(re.escape(prefix) + "[0-9]+", name) and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
                 out.append(int(name[len(prefix):]))
         return sorted(out)
 
-    def current_path(self, before: int | None = None) -> str:
-        versions = [v for v in self._versions() if before is None or v < before]
-        return self._path(versions[-1]) if versions else self.initial
+    def _folders(self, before: int | None) -> tuple[str, list[str]]:
+        """The last whole table, and the changes made to it since."""
+        whole, changes = ([v for v in self._versions(kind) if before is None or v < before] for kind in (self.WHOLE, self.CHANGES))
+        since = [self._path(self.CHANGES, v) for v in changes if not whole or v > whole[-1]]
+        return self._path(self.WHOLE, whole[-1]) if whole else self.initial, since
 
     def read(self, before: int | None = None) -> DataFrame:
-        return io.read_table(self.spark, self.current_path(before), self.schema)
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        """Rows are written where they lie, so that those a batch leaves alone are copied and never shuffled."""
-        df.write.mode("overwrite").parquet(self._path(batch_id))
+        path, since = self._folders(before)
+        table = io.read_table(self.spark, path, self.schema)
+        if not since:
+            return table
+        key = self.schema.fieldNames()[0]
+        changes = self.spark.read.schema(T.StructType([*self.schema, T.StructField("batch", T.LongType())])).parquet(*since)
+        newest = maybe_broadcast(self.spark, changes.groupBy(key).agg(F.max("batch").alias("batch")), changes.count())
+        return table.join(newest, key, "left_anti").unionByName(changes.join(newest, [key, "batch"], "left_semi").drop("batch"))
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Put ``rows``, one per key, in the place of stored ones with their key."""
+        rows = rows.select(*self.schema.fieldNames())
+        if len(self._folders(batch_id)[1]) < self.MERGE_AFTER:
+            rows.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(self._path(self.CHANGES, batch_id))
+        else:
+            kept = self.read(before=batch_id).join(rows, self.schema.fieldNames()[0], "left_anti")
+            kept.unionByName(rows).write.mode("overwrite").parquet(self._path(self.WHOLE, batch_id))
 
 
 def latest_schema(spec: SnapshotSpec = DEFAULT_SPEC):
-    from pyspark.sql import types as T
-
     return T.StructType(
         [
             T.StructField(spec.key_col, T.StringType()),
@@ -116,31 +128,36 @@ class LandingSync:
     quarantine_path: str
 
 
-def _upsert_latest(latest: VersionedTable, batch: DataFrame, batch_id: int, rows: int, spec: SnapshotSpec) -> None:
-    """Put the winners of a batch in the place of earlier ones, which they were compared with in the stream."""
-    k, fields = spec.key_col, latest_schema(spec).fieldNames()
-    replaced = maybe_broadcast(latest.spark, batch.select(k), rows)
-    kept = latest.read(before=batch_id).join(replaced, k, "left_anti")
-    latest.write(kept.select(*fields).unionByName(batch.select(*fields)), batch_id)
+def _list_bad_files(spark: SparkSession, path: str, checked: DataFrame, batch_id: int) -> None:
+    """Add the bad files of a batch to the list at ``path``, without those that earlier batches put there."""
+    bad = L.quarantine(checked).distinct()
+    bad = bad.withColumn("row_hash", row_fingerprint(bad.columns))
+    known = spark.read.schema(QUARANTINE_SCHEMA).parquet(path).filter(F.col("batch") < batch_id).select("row_hash")
+    bad.join(known, "row_hash", "left_anti").write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
-def _upsert_components(core: VersionedTable, derived: VersionedTable, batch: DataFrame, batch_id: int, rows: int, spec: SnapshotSpec) -> None:
+def _newer(latest: VersionedTable, best: DataFrame, batch_id: int, rows: int, spec: SnapshotSpec) -> DataFrame:
+    """The documents of ``best``, one per key, that beat the stored winner."""
+    k = spec.key_col
+    held = latest.read(before=batch_id).join(maybe_broadcast(latest.spark, best.select(k), rows), k, "left_semi")
+    both = best.select(k, F.struct(*WINNER_FIELDS).alias("new")).join(held.select(k, F.struct(*WINNER_FIELDS).alias("old")), k, "left")
+    return both.filter(F.col("old").isNull() | (F.col("new") > F.col("old"))).select(k, "new.*")
+
+
+def _upsert_components(core: VersionedTable, derived: VersionedTable, batch: DataFrame, batch_id: int, rows: int, path: str, spec: SnapshotSpec) -> None:
     """Upsert each winner's core and derived components where they differ from the table.
 
-    Of the stored texts only those with a key in the batch are parsed.
+    Of the stored texts only those with a key in the batch are parsed.  Those of the winners are
+    parsed once and kept at ``path``.
     """
     k = spec.key_col
-    split = D.split_components(batch.select(k, "study_record"), spec).select(k, spec.core_col, spec.derived_col, "core_hash", "derived_hash").cache()
+    split = D.split_components(spread(batch.select(k, "study_record")), spec).select(k, spec.core_col, spec.derived_col, "core_hash", "derived_hash")
+    split = io.stored(split, path)
     keys = maybe_broadcast(core.spark, split.select(k), rows)
     for table, col, h in ((core, spec.core_col, "core_hash"), (derived, spec.derived_col, "derived_hash")):
-        current = table.read(before=batch_id)
-        stored = C.hash_component(current.join(keys, k, "left_semi"), col, spec)
+        stored = C.hash_component(table.read(before=batch_id).join(keys, k, "left_semi"), col, spec)
         changed = split.join(maybe_broadcast(table.spark, stored, rows), k, "left").filter(~F.col(h).eqNullSafe(F.col(f"{col}_hash")))
-        feed = changed.select(k, F.col(col).alias("value"), F.lit(M.UPSERT).alias("operation")).cache()
-        if feed.count():
-            table.write(M.apply_changes(current, feed, col, spec, rows), batch_id)
-        feed.unpersist()
-    split.unpersist()
+        table.upsert(changed, batch_id)
 
 
 def start_landing_sync(
@@ -154,7 +171,7 @@ def start_landing_sync(
     available_now: bool = True,
     trigger_seconds: int = 1,
 ) -> LandingSync:
-    """Start the landing queries; with ``core_path`` and ``derived_path`` also upsert the
+    """Start the landing query; with ``core_path`` and ``derived_path`` also upsert the
     winners into versioned copies of the component tables (never deleting).
 
     Progress lives under ``state_dir/checkpoints``; starting again with the same
@@ -168,36 +185,28 @@ def start_landing_sync(
         core = VersionedTable(spark, f"{state_dir}/tables", "core_records", core_path, io.core_schema(spec))
         derived = VersionedTable(spark, f"{state_dir}/tables", "derived_records", derived_path, io.derived_schema(spec))
 
+    quarantine_path = f"{state_dir}/quarantine"
+    if not io.exists(spark, quarantine_path):
+        spark.createDataFrame([], QUARANTINE_SCHEMA).write.partitionBy("batch").parquet(quarantine_path)
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.cache()
-        rows = batch.count()
+        # Plans on a batch of a stream, and cached ones, keep all shuffle partitions, however small; those on stored tables do not.
+        work = new_work_dir(spark, "landing_batch")
+        batch.filter(L.is_json_file()).withColumn("reason", L.landing_reason(F.col("file_path"), F.col("content"))).write.parquet(f"{work}/checked")
+        checked = io.read_table(spark, f"{work}/checked", T.StructType([*L.LANDING_SCHEMA, T.StructField("reason", T.StringType())]))
+        _list_bad_files(spark, quarantine_path, checked, batch_id)
+        best = io.stored(winners(checked, spec), f"{work}/best")
+        rows = best.count()
         if rows:
-            _upsert_latest(latest, batch, batch_id, rows, spec)
+            newer = io.stored(_newer(latest, best, batch_id, rows, spec), f"{work}/newer")
+            latest.upsert(newer, batch_id)
             if core is not None:
-                _upsert_components(core, derived, batch, batch_id, rows, spec)
-        batch.unpersist()
+                _upsert_components(core, derived, newer, batch_id, rows, f"{work}/components", spec)
 
     trigger = {"availableNow": True} if available_now else {"processingTime": f"{trigger_seconds} seconds"}
     source = landing_stream(spark, landing_path, files_per_trigger)
-    main = (
-        winners(source, spec)
-        .writeStream.outputMode("update")
-        .foreachBatch(on_batch)
-        .option("checkpointLocation", f"{state_dir}/checkpoints/winners")
-        .trigger(**trigger)
-        .start()
-    )
-    qpath = f"{state_dir}/quarantine"
-    bad = (
-        quarantine_stream(landing_stream(spark, landing_path, files_per_trigger))
-        .writeStream.format("parquet")
-        .option("path", qpath)
-        .option("checkpointLocation", f"{state_dir}/checkpoints/quarantine")
-        .outputMode("append")
-        .trigger(**trigger)
-        .start()
-    )
-    return LandingSync([main, bad], latest, core, derived, qpath)
+    query = source.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{state_dir}/checkpoints/landing").trigger(**trigger).start()
+    return LandingSync([query], latest, core, derived, quarantine_path)
 
 
 def run_to_end(sync: LandingSync) -> None:

@@ -1,6 +1,7 @@
 """The landing stream against a plain-Python winner per key.  Landing rows are made up."""
 
 import datetime as dt
+import glob
 import json
 
 from pyspark.sql import functions as F
@@ -85,3 +86,21 @@ def test_a_batch_of_one_file_is_dealt_to_all_cores(spark, workdir):
     stream = ST.landing_stream(spark, f"{workdir}/landing").writeStream.foreachBatch(lambda batch, _id: parts.append(batch.rdd.getNumPartitions()))
     stream.option("checkpointLocation", f"{workdir}/checkpoint").trigger(availableNow=True).start().awaitTermination()
     assert parts == [spark.sparkContext.defaultParallelism]
+
+
+def test_a_batch_writes_only_the_rows_that_it_changes(spark, workdir, monkeypatch):
+    rows = _rows()
+    _write_batches(spark, rows, f"{workdir}/landing")
+    stored = [(f"NCT{i}", "{}") for i in range(50)]
+    spark.createDataFrame(stored, "nct_id string, core_study_record string").write.parquet(f"{workdir}/core")
+    spark.createDataFrame(stored, "nct_id string, derived_section_norm_json string").write.parquet(f"{workdir}/derived")
+    for after, written in ((50, 4), (2, 50)):  # later batches write the whole table now and then
+        monkeypatch.setattr(ST.VersionedTable, "MERGE_AFTER", after)
+        sync = ST.start_landing_sync(spark, f"{workdir}/landing", f"{workdir}/state{after}", f"{workdir}/core", f"{workdir}/derived")
+        ST.run_to_end(sync)
+        sizes = [spark.read.parquet(x).count() for x in glob.glob(f"{workdir}/state{after}/tables/core_records-*")]
+        assert 0 < max(sizes) <= written and (after == 50 or written in sizes)
+        got = {r[0]: json.loads(r[1]) for r in sync.core.read().collect()}
+        want = {k: {"protocolSection": json.loads(v)["protocolSection"]} for k, v in _expected(rows).items()}
+        assert got == {k: {} for k, _ in stored} | want
+        assert sync.core.read().count() == len(stored)
