@@ -4,11 +4,13 @@ import hashlib
 import re
 from collections import Counter
 
+import numpy as np
+
 from docsync.llm.components import connected_components
 from docsync.llm.exact_duplicates import DigestIndex, drop_duplicates, find_duplicates
 from docsync.llm.near_duplicates import keep_one_of_each, link_near_duplicates
 from docsync.llm.repeated_lines import drop_repeated_lines
-from docsync.llm.repeated_passages import find_repeated_passages
+from docsync.llm.repeated_passages import common_passages, find_repeated_passages
 
 
 def test_exact_duplicates_keep_the_largest_id(table, spark, workdir):
@@ -104,6 +106,16 @@ def test_a_text_with_parts_of_a_passage_does_not_hide_it(table, prose):
     assert {frozenset((r.doc_id, r.source_id)) for r in found} >= {frozenset((10 * k, 10 * k + 1)) for k in range(12)}
 
 
+def test_a_passage_goes_on_behind_changed_words():
+    a, b = np.arange(300, dtype=np.uint64), np.arange(1000, 1300, dtype=np.uint64)
+    b[50:166] = a[100:216]  # 120 words, of which the 40th and the 80th differ: five shingles each
+    b[85:90] += np.uint64(5000)
+    b[125:130] += np.uint64(5000)
+    for seed in (10, 60, 100):
+        (found,) = common_passages(a, b, [(100 + seed, 50 + seed)], 46, 80)
+        assert found == (100, 216, 50, 166, 106 / 126)
+
+
 def test_later_runs_of_lines_go_and_the_first_stays(table):
     docs = table([(1, "a\nb\nc\nd"), (2, "x\nb\nc\nd\ny"), (3, "b\nc"), (4, None), (5, ""), (6, "z\nz\nz\nz\nz")])
     got = {r.doc_id: (r.text, [tuple(x) for x in r.removed]) for r in drop_repeated_lines(docs).collect()}
