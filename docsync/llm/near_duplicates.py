@@ -120,18 +120,19 @@ def link_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_c
     ids in it are null.  Other columns are ignored.  Sets are told apart by 64-bit hashes.
     """
     source = docs.select(F.xxhash64(text_col).alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    profiles = stored(_profiles(source, size, percent), "profiles")
-    # Equal sets are one node from here on.
-    nodes = stored(
-        profiles.where("n > 0").groupBy("node").agg(F.first("n").alias("n"), F.first("point").alias("point"), F.first("keys").alias("keys"), F.min("row").alias("row"), F.min("id").alias("id")),
-        "nodes",
-    )
+    profiles = stored(_profiles(source, size, percent).withColumn("place", F.monotonically_increasing_id()), "profiles")
+    # Equal sets are one node from here on.  Points and keys are the bulk: they stay where they are, and
+    # only the places of surplus copies are listed.
+    filled = profiles.where("n > 0")
+    firsts = stored(filled.groupBy("node").agg(F.min("place").alias("first"), F.min("row").alias("row"), F.min("id").alias("id")), "firsts")
+    copies = stored(filled.select("node", "place").join(firsts, "node").where("place <> first").select("place"), "copies")
+    nodes = filled.join(copies, "place", "left_anti").select("node", "n", "point", "keys")
     members = nodes.select(F.explode("keys").alias("key"), "node")
     # Tables that are stored before a join let Spark split a key with very many rows.
     shared = members.groupBy("key").agg(F.min("node").alias("pivot"), F.max("node").alias("last"), F.count("*").alias("members")).where("pivot <> last").drop("last")
     cells = stored(members.join(stored(shared, "shared"), "key"), "cells")
 
-    texts = stored(_texts(source, nodes, cells), "texts")
+    texts = stored(_texts(source, firsts, cells), "texts")
     links = _verified(texts, _bounded(nodes, cells.where("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct(), percent), size, percent)
     parts = stored(connected_components(links), "components")
     # A group that its pivots have missed would link all to all below; other pivots join it first.
@@ -139,7 +140,7 @@ def link_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_c
     # What no pivot has joined is compared with all members of its cells.
     parts = _joined(parts, _verified(texts, _cell_pairs(nodes, cells, parts, percent), size, percent))
 
-    ids = nodes.select("node", "id").join(parts, "node", "left")
+    ids = firsts.select("node", "id").join(parts, "node", "left")
     least = stored(ids.where("component is not null").groupBy("component").agg(F.min("id").alias("least")), "least")
     names = stored(ids.join(least, "component", "left").select("node", F.coalesce("least", "id").alias("component_id")), "names")
     return profiles.join(names, "node", "left").select(
@@ -237,9 +238,9 @@ def _cell_pairs(nodes: DataFrame, cells: DataFrame, parts: DataFrame, percent: i
     return units.repartition("unit").sortWithinPartitions("unit").mapInPandas(run, "a long, b long").distinct()
 
 
-def _texts(source: DataFrame, nodes: DataFrame, cells: DataFrame) -> DataFrame:
+def _texts(source: DataFrame, firsts: DataFrame, cells: DataFrame) -> DataFrame:
     """``(node, text)`` of each node that shares a cell.  Copies of a text meet before the shuffle."""
-    wanted = cells.select("node").distinct().join(nodes.select("node", "row"), "node")
+    wanted = cells.select("node").distinct().join(firsts.select("node", "row"), "node")
     return source.groupBy("row").agg(F.first("text").alias("text")).join(wanted, "row").select("node", "text")
 
 
