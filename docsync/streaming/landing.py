@@ -17,6 +17,7 @@ into the component tables as batches arrive.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from docsync.operators import changes as C
 from docsync.operators import documents as D
 from docsync.operators import merge as M
-from docsync.session import maybe_broadcast, new_work_dir, row_fingerprint, spread
+from docsync.session import maybe_broadcast, new_work_dir, row_fingerprint, rows_with_keys, spread
 from docsync.sources import landing as L
 from docsync.sources import tables as io
 from docsync.spec import DEFAULT_SPEC, SnapshotSpec
@@ -84,13 +85,18 @@ class VersionedTable:
         since = [self._path(self.CHANGES, v) for v in changes if not whole or v > whole[-1]]
         return self._path(self.WHOLE, whole[-1]) if whole else self.initial, since
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self, before: int | None = None, cut: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The table, or its version before a batch.
+
+        ``cut`` picks rows by key, or shortens values, in each folder before outdated rows are sorted
+        out, so that whole texts need not be moved for that.  It keeps the names of all columns.
+        """
         path, since = self._folders(before)
-        table = io.read_table(self.spark, path, self.schema)
+        table = cut(io.read_table(self.spark, path, self.schema))
         if not since:
             return table
         key = self.schema.fieldNames()[0]
-        changes = self.spark.read.schema(T.StructType([*self.schema, T.StructField("batch", T.LongType())])).parquet(*since)
+        changes = cut(self.spark.read.schema(T.StructType([*self.schema, T.StructField("batch", T.LongType())])).parquet(*since))
         newest = maybe_broadcast(self.spark, changes.groupBy(key).agg(F.max("batch").alias("batch")), changes.count())
         return table.join(newest, key, "left_anti").unionByName(changes.join(newest, [key, "batch"], "left_semi").drop("batch"))
 
@@ -139,7 +145,7 @@ def _list_bad_files(spark: SparkSession, path: str, checked: DataFrame, batch_id
 def _newer(latest: VersionedTable, best: DataFrame, batch_id: int, rows: int, spec: SnapshotSpec) -> DataFrame:
     """The documents of ``best``, one per key, that beat the stored winner."""
     k = spec.key_col
-    held = latest.read(before=batch_id).join(maybe_broadcast(latest.spark, best.select(k), rows), k, "left_semi")
+    held = latest.read(before=batch_id, cut=lambda stored: rows_with_keys(stored, best, k, rows))
     both = best.select(k, F.struct(*WINNER_FIELDS).alias("new")).join(held.select(k, F.struct(*WINNER_FIELDS).alias("old")), k, "left")
     return both.filter(F.col("old").isNull() | (F.col("new") > F.col("old"))).select(k, "new.*")
 
@@ -153,9 +159,8 @@ def _upsert_components(core: VersionedTable, derived: VersionedTable, batch: Dat
     k = spec.key_col
     split = D.split_components(spread(batch.select(k, "study_record")), spec).select(k, spec.core_col, spec.derived_col, "core_hash", "derived_hash")
     split = io.stored(split, path)
-    keys = maybe_broadcast(core.spark, split.select(k), rows)
     for table, col, h in ((core, spec.core_col, "core_hash"), (derived, spec.derived_col, "derived_hash")):
-        stored = C.hash_component(table.read(before=batch_id).join(keys, k, "left_semi"), col, spec)
+        stored = C.hash_component(table.read(before=batch_id, cut=lambda stored: rows_with_keys(stored, split, k, rows)), col, spec)
         changed = split.join(maybe_broadcast(table.spark, stored, rows), k, "left").filter(~F.col(h).eqNullSafe(F.col(f"{col}_hash")))
         table.upsert(changed, batch_id)
 
@@ -209,6 +214,27 @@ def start_landing_sync(
     return LandingSync([query], latest, core, derived, quarantine_path)
 
 
+def changed_content(sync: LandingSync, core: DataFrame, derived: DataFrame, spec: SnapshotSpec = DEFAULT_SPEC) -> DataFrame:
+    """``nct_id, inserted, core_changed, derived_changed`` for each key of the stream's component tables.
+
+    They are compared with ``core`` and ``derived``, the tables from which the stream started, as JSON
+    values.  Only hashes of the texts are moved, and a stored text is parsed only where its hash differs.
+    """
+    k, spark, none = spec.key_col, core.sparkSession, F.lit(None).cast("string")
+    hashed = lambda table, col: table.read(cut=lambda rows: rows.withColumn(col, F.md5(col))).select(k, col)
+    now_core = hashed(sync.core, spec.core_col).select(k, F.col(spec.core_col).alias("core_hash"), none.alias("derived_hash"))
+    now_derived = hashed(sync.derived, spec.derived_col).select(k, none.alias("core_hash"), F.col(spec.derived_col).alias("derived_hash"))
+    now = now_core.unionByName(now_derived).withColumn("document_hash", none)
+    profile = io.stored(C.key_profile(now, core, derived, spec), f"{new_work_dir(spark, 'changed_content')}/profile")
+    different = profile.filter(C.differs("core") | C.differs("derived")).count()
+    return C.respelled(profile, core, derived, different, spec).select(
+        k,
+        ((F.col("n_core") == 0) & (F.col("n_derived") == 0)).alias("inserted"),
+        (~F.col("s_core").eqNullSafe(F.col("t_core"))).alias("core_changed"),
+        (~F.col("s_derived").eqNullSafe(F.col("t_derived"))).alias("derived_changed"),
+    )
+
+
 def run_to_end(sync: LandingSync) -> None:
     for q in sync.queries:
         q.awaitTermination()

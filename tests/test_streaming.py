@@ -6,6 +6,7 @@ import json
 
 from pyspark.sql import functions as F
 
+from docsync.session import rows_with_keys
 from docsync.sources import landing as L
 from docsync.streaming import landing as ST
 
@@ -104,3 +105,43 @@ def test_a_batch_writes_only_the_rows_that_it_changes(spark, workdir, monkeypatc
         want = {k: {"protocolSection": json.loads(v)["protocolSection"]} for k, v in _expected(rows).items()}
         assert got == {k: {} for k, _ in stored} | want
         assert sync.core.read().count() == len(stored)
+
+
+def test_changed_content_counts_other_spellings_and_half_stored_keys_as_they_are(spark, workdir):
+    rows = _rows()
+    _write_batches(spark, rows, f"{workdir}/landing")
+    protocol = json.loads(_expected(rows)["NCT0"])["protocolSection"]
+    respelled = json.dumps({"protocolSection": dict(reversed(protocol.items()))}, indent=2)
+    section = '{"derivedSection": {"miscInfoModule": {}}}'
+    core = spark.createDataFrame([("NCT0", respelled), ("NCT2", "{}"), ("NCT8", "{ }")], "nct_id string, core_study_record string")
+    derived = spark.createDataFrame([("NCT0", "{}"), ("NCT3", section), ("NCT9", "{ }")], "nct_id string, derived_section_norm_json string")
+    core.write.parquet(f"{workdir}/core")
+    derived.write.parquet(f"{workdir}/derived")
+    sync = ST.start_landing_sync(spark, f"{workdir}/landing", f"{workdir}/state", f"{workdir}/core", f"{workdir}/derived")
+    ST.run_to_end(sync)
+    changed = ST.changed_content(sync, spark.read.parquet(f"{workdir}/core"), spark.read.parquet(f"{workdir}/derived"))
+    assert {r[0]: tuple(r)[1:] for r in changed.collect()} == {
+        "NCT0": (False, False, True),
+        "NCT1": (True, True, True),
+        "NCT2": (False, True, True),
+        "NCT3": (False, True, False),
+        "NCT8": (False, False, False),
+        "NCT9": (False, False, False),
+    }
+
+
+def test_rows_of_many_keys_are_found_without_moving_the_others(spark, workdir):
+    spark.range(200_000).selectExpr("'NCT' || id AS nct_id", "repeat('x', 20) AS text").write.parquet(f"{workdir}/table")
+    table, keys = spark.read.parquet(f"{workdir}/table"), spark.range(0, 400_000, 100).selectExpr("'NCT' || id AS nct_id")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        for threshold in ("10m", "-1"):
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+            found = rows_with_keys(table, keys, "nct_id", 4000)
+            plan = found._jdf.queryExecution().executedPlan().toString()
+            # Read from the top: rows are picked before any of them is moved.
+            assert "BroadcastHashJoin" in plan[max(plan.find("Exchange hashpartitioning(nct_id"), 0):]
+            assert found.columns == table.columns
+            assert sorted(r[0] for r in found.collect()) == sorted(f"NCT{i}" for i in range(0, 200_000, 100))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
